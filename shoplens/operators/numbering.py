@@ -9,8 +9,11 @@ a hot key is spread over many partitions. Each row's position is then
 
 The per-partition run sizes form a table of at most (partitions x keys-per-
 partition) rows, whose running sum per key spans at most ``partitions`` rows.
-Row ids come from the sorted range partitions and depend only on the data and
-the partition bounds, so recomputing a lost partition reproduces them.
+Partition and row ids are only stable within one computation, and the
+numbering reads them twice (once for the run sizes, once for the rows), so the
+tagged rows are materialised once with a reliable checkpoint in the shared
+folder (``spark.checkpoint.dir``). Both reads then see the same ids, and a lost
+executor is recovered from the checkpoint rather than by recomputing ids.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import shared_dir
+
 _PART = "_range_part"
 _ROW = "_range_row"
 _FIRST = "_run_first"
@@ -52,6 +57,8 @@ def number_within(
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_ROW, F.monotonically_increasing_id())
     )
+    shared_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     runs = tagged.groupBy(_PART, *keys).agg(
         F.min(_ROW).alias(_FIRST), F.count(F.lit(1)).alias(_SIZE)
     )
