@@ -158,12 +158,13 @@ FROM shop_orders o LEFT JOIN product_catalog c ON o.product_id = c.product_id
 """
 
 DERIVE_ORDERS_SQL = """
-WITH s AS (SELECT session_id, max(event_ts) AS order_ts,
-                  max({'ts': event_ts, 'pid': product_id, 'uid': user_id, 'name': product_name})
-                    FILTER (WHERE event_type = 'purchase') AS p
-           FROM shop_events WHERE session_id IS NOT NULL GROUP BY 1),
-     b AS (SELECT session_id, order_ts, p.uid AS user_id, p.pid AS product_id, p.name AS product_name
-           FROM s WHERE p IS NOT NULL),
+WITH p AS (SELECT session_id, user_id, product_id, product_name,
+                  row_number() OVER (PARTITION BY session_id ORDER BY event_ts DESC NULLS LAST,
+                    product_id DESC NULLS LAST, user_id DESC NULLS LAST, product_name DESC NULLS LAST) AS r
+           FROM shop_events WHERE session_id IS NOT NULL AND event_type = 'purchase'),
+     t AS (SELECT session_id, max(event_ts) AS order_ts FROM shop_events WHERE session_id IS NOT NULL GROUP BY 1),
+     b AS (SELECT p.session_id, t.order_ts, p.user_id, p.product_id, p.product_name
+           FROM p JOIN t USING (session_id) WHERE r = 1),
      n AS (SELECT *, row_number() OVER (ORDER BY user_id NULLS FIRST, session_id) AS k FROM b)
 SELECT printf('o_%07d', k) AS order_id, order_ts, (order_ts AT TIME ZONE 'UTC')::DATE AS order_date,
        n.user_id, n.session_id, n.product_id, n.product_name, 1 AS quantity,
