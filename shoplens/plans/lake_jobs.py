@@ -115,3 +115,25 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_dashboard_from(tables.events(spark, folder), tables.orders(spark, folder), out)
 
 
+
+
+# Reference SQL (DuckDB) for the loaders and publishing jobs, over views named after the tables.
+LOAD_EVENTS_PARQUET_SQL = "SELECT * FROM shop_events"
+
+LOAD_ORDERS_PARQUET_SQL = "SELECT * FROM shop_orders"
+
+EXPORT_RESULT_CSV_SQL = reports.DAILY_REVENUE_SQL
+
+PUBLISH_LAKE_SQL = """
+SELECT 'events' AS table_name, f.format, (SELECT count(*) FROM shop_events) AS row_count
+FROM (VALUES ('csv'), ('parquet')) f(format)
+UNION ALL
+SELECT 'orders', f.format, (SELECT count(*) FROM shop_orders) FROM (VALUES ('csv'), ('parquet')) f(format)
+"""
+
+REGISTER_TABLES_SQL = """
+SELECT 'analytics_demo' AS database, 'events' AS table_name, 'parquet' AS format,
+       (SELECT count(*) FROM shop_events) AS row_count
+UNION ALL
+SELECT 'analytics_demo', 'orders', 'parquet', (SELECT count(*) FROM shop_orders)
+"""
