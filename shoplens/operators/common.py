@@ -58,3 +58,25 @@ def left_join_non_null(
     matched = left.where(has_keys).join(right, keys, how)
     unmatched = left.where(~has_keys)
     return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def per_session(events: DataFrame, text: list[str], flags: dict[str, Column]) -> DataFrame:
+    """Per session: the greatest value of each ``text`` column and the max of each flag.
+
+    Spark aggregates a string ``max`` by sorting, so the rows are first reduced
+    by hashing to one row per (session, text values) with the flag maxima, and
+    only that much smaller table is sorted for the string maxima. NULL session
+    ids form one session.
+    """
+    if flags:
+        reduced = events.groupBy("session_id", *text).agg(*[F.max(c).alias(n) for n, c in flags.items()])
+    else:
+        reduced = events.select("session_id", *text).distinct()
+    return reduced.groupBy("session_id").agg(
+        *[F.max(c).alias(c) for c in text], *[F.max(n).alias(n) for n in flags]
+    )
+
+
+def session_step_flags() -> dict[str, Column]:
+    """The four funnel-step flags as (name, 0/1 column) pairs."""
+    return {flag: step_flag(step) for step, flag in zip(FUNNEL_STEPS, STEP_FLAGS)}

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import money_sum, ratio
-from shoplens.operators.common import purchase_flag, step_flags
+from shoplens.functions import step_flag
+from shoplens.operators.common import per_session, session_step_flags, step_flags
 from shoplens.schemas import FUNNEL_STEPS, STEP_COUNTS, STEP_FLAGS
 
 
@@ -53,9 +54,7 @@ def session_funnel(events: DataFrame) -> DataFrame:
 
 def session_attribute(events: DataFrame, dim: str) -> DataFrame:
     """Per session: its greatest non-NULL ``dim`` value (binary order) and purchase flag."""
-    return events.groupBy("session_id").agg(
-        F.max(dim).alias(dim), purchase_flag().alias("purchased")
-    )
+    return per_session(events, [dim], {"purchased": step_flag("purchase")})
 
 
 def conversion_by(events: DataFrame, dim: str) -> DataFrame:
@@ -91,7 +90,7 @@ def conversion_by_traffic_source(events: DataFrame) -> DataFrame:
 
 def funnel_by(events: DataFrame, dim: str = "device") -> DataFrame:
     """The session funnel split by the session's greatest ``dim`` value."""
-    sessions = events.groupBy("session_id").agg(F.max(dim).alias(dim), *step_flags())
+    sessions = per_session(events, [dim], session_step_flags())
     return sessions.groupBy(dim).agg(
         F.count(F.lit(1)).alias("sessions_total"),
         *[F.sum(flag).cast("long").alias(count) for flag, count in zip(STEP_FLAGS, STEP_COUNTS)],

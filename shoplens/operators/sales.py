@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import money, money_sum, monday_week, round_half_away
-from shoplens.operators.common import distinct_orders, left_join_non_null
+from shoplens.operators.common import distinct_orders, left_join_non_null, per_session
 
 
 def weekly_revenue(orders: DataFrame) -> DataFrame:
@@ -77,11 +77,7 @@ def _revenue_by_session_attribute(attribute: DataFrame, orders: DataFrame, name:
 
 def revenue_by_country(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders and revenue per market, each order taking its session's greatest country."""
-    country = (
-        events.where(F.col("session_id").isNotNull())
-        .groupBy("session_id")
-        .agg(F.max("country").alias("country"))
-    )
+    country = per_session(events.where(F.col("session_id").isNotNull()), ["country"], {})
     return _revenue_by_session_attribute(country, orders, "country").orderBy(
         F.desc_nulls_last("revenue_usd"), F.asc_nulls_last("country")
     )
