@@ -92,24 +92,20 @@ def derive_orders(events: DataFrame, products: DataFrame) -> DataFrame:
     product_id); the order is stamped at the session's last event. Price comes
     from the catalogue; quantity is 1 and revenue equals the unit price.
     """
-    purchase = F.max(
-        F.when(
-            F.col("event_type") == F.lit("purchase"),
-            F.struct("event_ts", "product_id", "user_id", "product_name"),
-        )
-    )
-    sessions = (
-        events.where(F.col("session_id").isNotNull())
+    with_session = events.where(F.col("session_id").isNotNull())
+    # Only purchase rows meet the struct maximum; the session end is a hashed max.
+    purchases = (
+        with_session.where(F.col("event_type") == F.lit("purchase"))
         .groupBy("session_id")
-        .agg(purchase.alias("p"), F.max("event_ts").alias("order_ts"))
-        .where(F.col("p").isNotNull())
-        .select(
-            "session_id",
-            "order_ts",
-            F.col("p.user_id").alias("user_id"),
-            F.col("p.product_id").alias("product_id"),
-            F.col("p.product_name").alias("product_name"),
-        )
+        .agg(F.max(F.struct("event_ts", "product_id", "user_id", "product_name")).alias("p"))
+    )
+    ends = with_session.groupBy("session_id").agg(F.max("event_ts").alias("order_ts"))
+    sessions = purchases.join(ends, "session_id").select(
+        "session_id",
+        "order_ts",
+        F.col("p.user_id").alias("user_id"),
+        F.col("p.product_id").alias("product_id"),
+        F.col("p.product_name").alias("product_name"),
     )
     order = [F.asc_nulls_first("user_id"), F.asc("session_id")]
     numbered = number_within(sessions, [], order, "order_no", start=1)

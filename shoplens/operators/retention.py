@@ -7,7 +7,7 @@ monitoring account) contributes one row per period, not one per event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import monday_week, ratio, step_flag, utc_date
@@ -101,6 +101,25 @@ def weekly_active_users(events: DataFrame) -> DataFrame:
     )
 
 
+def hourly_event_profile(events: DataFrame) -> DataFrame:
+    """Event rows per UTC hour of day and event type, with the type's share of that hour.
+
+    The share is taken over the aggregated (hour, type) table, at most 24 hours
+    times the number of type values, never over the raw rows.
+    """
+    counts = (
+        events.where(F.col("event_ts").isNotNull())
+        .groupBy(F.hour("event_ts").alias("hour"), "event_type")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    per_hour = Window.partitionBy("hour")
+    return (
+        counts.withColumn("share", ratio(F.col("events"), F.sum("events").over(per_hour)))
+        .select(F.col("hour").cast("int").alias("hour"), "event_type", "events", "share")
+        .orderBy("hour", F.asc_nulls_last("event_type"))
+    )
+
+
 def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct users and sessions per UTC day (HyperLogLog++).
 
@@ -233,3 +252,11 @@ SELECT coalesce(e.user_id, o.user_id) AS user_id, first_seen, last_seen, coalesc
        coalesce(events, 0) AS events, coalesce(orders, 0) AS orders, revenue_usd
 FROM e FULL OUTER JOIN o ON e.user_id = o.user_id
 """
+
+HOURLY_EVENT_PROFILE_SQL = """
+WITH c AS (SELECT hour(event_ts AT TIME ZONE 'UTC') AS hour, event_type, count(*) AS events
+           FROM shop_events WHERE event_ts IS NOT NULL GROUP BY 1, 2),
+     t AS (SELECT *, sum(events) OVER (PARTITION BY hour) AS total FROM c)
+SELECT hour::INTEGER AS hour, event_type, events, ((20000 * events + total) // (2 * total)) / 10000.0 AS share
+FROM t ORDER BY hour, event_type NULLS LAST
+"""

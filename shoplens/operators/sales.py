@@ -89,16 +89,13 @@ def revenue_by_entry_source(events: DataFrame, orders: DataFrame) -> DataFrame:
     The entry source is the traffic_source of the session's earliest event that
     has both a time and a source (ties: the smallest source).
     """
-    first_touch = F.min(
-        F.when(
-            F.col("event_ts").isNotNull() & F.col("traffic_source").isNotNull(),
-            F.struct("event_ts", "traffic_source"),
-        )
+    timed = events.where(
+        F.col("session_id").isNotNull() & F.col("event_ts").isNotNull() & F.col("traffic_source").isNotNull()
     )
-    entry = (
-        events.where(F.col("session_id").isNotNull())
-        .groupBy("session_id")
-        .agg(first_touch["traffic_source"].alias("entry_source"))
+    # Earliest time per (session, source) by hashing, then the first source per session.
+    firsts = timed.groupBy("session_id", "traffic_source").agg(F.min("event_ts").alias("first_ts"))
+    entry = firsts.groupBy("session_id").agg(
+        F.min(F.struct("first_ts", "traffic_source"))["traffic_source"].alias("entry_source")
     )
     return _revenue_by_session_attribute(entry, orders, "entry_source").orderBy(
         F.desc_nulls_last("revenue_usd"), F.asc_nulls_last("entry_source")

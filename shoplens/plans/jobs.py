@@ -124,6 +124,10 @@ def weekly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return retention.weekly_active_users(_ev(spark, folder))
 
 
+def hourly_event_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.hourly_event_profile(_ev(spark, folder))
+
+
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return retention.approx_daily_active_users(_ev(spark, folder))
 

@@ -20,7 +20,7 @@ ORDERED = {
     "top_products_by_revenue", "top_products_by_purchases", "event_funnel", "daily_kpis",
     "cohort_retention", "cohort_purchase_retention", "daily_active_users", "weekly_active_users",
     "weekly_revenue", "average_order_value_daily", "session_depth_profile", "cart_abandonment_daily",
-    "daily_session_funnel", "purchase_frequency",
+    "daily_session_funnel", "purchase_frequency", "hourly_event_profile",
 }
 
 
