@@ -97,6 +97,31 @@ def funnel_by(events: DataFrame, dim: str = "device") -> DataFrame:
     ).orderBy(F.asc_nulls_last(dim))
 
 
+def funnel_by_entry_source(events: DataFrame) -> DataFrame:
+    """The session funnel split by first-touch traffic source.
+
+    A session's entry source is the traffic_source of its earliest event having
+    a time and a source (ties: the smallest source), NULL if none; NULL session
+    ids form one session. Shows which channels bring sessions that go deep.
+    """
+    timed = events.where(F.col("event_ts").isNotNull() & F.col("traffic_source").isNotNull())
+    firsts = timed.groupBy("session_id", "traffic_source").agg(F.min("event_ts").alias("first_ts"))
+    entry = firsts.groupBy("session_id").agg(
+        F.min(F.struct("first_ts", "traffic_source"))["traffic_source"].alias("entry_source")
+    )
+    steps = events.groupBy("session_id").agg(*step_flags())
+    sessions = steps.join(entry, steps["session_id"].eqNullSafe(entry["session_id"]), "left").drop(entry["session_id"])
+    return (
+        sessions.groupBy("entry_source")
+        .agg(
+            F.count(F.lit(1)).alias("sessions_total"),
+            *[F.sum(flag).cast("long").alias(count) for flag, count in zip(STEP_FLAGS, STEP_COUNTS)],
+        )
+        .withColumn("view_to_purchase", ratio("sessions_purchased", "sessions_viewed"))
+        .orderBy(F.asc_nulls_last("entry_source"))
+    )
+
+
 def top_products_by_revenue(orders: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` (product_id, product_name) groups with the highest revenue.
 
@@ -263,3 +288,24 @@ SELECT product_name, count(*) AS purchases
 FROM shop_events WHERE event_type = 'purchase'
 GROUP BY product_name ORDER BY purchases DESC, product_name NULLS LAST LIMIT 15
 """
+
+FUNNEL_BY_ENTRY_SOURCE_SQL = """
+WITH f AS (SELECT session_id, min(event_ts) AS first_ts, traffic_source FROM shop_events
+           WHERE event_ts IS NOT NULL AND traffic_source IS NOT NULL GROUP BY session_id, traffic_source),
+     e AS (SELECT session_id, arg_min(traffic_source, (first_ts, traffic_source)) AS entry_source
+           FROM f GROUP BY session_id),
+     s AS (SELECT session_id,
+                  max(CASE WHEN event_type = 'product_view' THEN 1 ELSE 0 END) AS v,
+                  max(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS c,
+                  max(CASE WHEN event_type = 'checkout' THEN 1 ELSE 0 END) AS k,
+                  max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p
+           FROM shop_events GROUP BY session_id),
+     g AS (SELECT e.entry_source, count(*) AS sessions_total, sum(v)::BIGINT AS sessions_viewed,
+                  sum(c)::BIGINT AS sessions_carted, sum(k)::BIGINT AS sessions_checkout,
+                  sum(p)::BIGINT AS sessions_purchased
+           FROM s LEFT JOIN e ON s.session_id IS NOT DISTINCT FROM e.session_id GROUP BY 1)
+SELECT *, CASE WHEN sessions_viewed = 0 THEN NULL
+               ELSE ((20000 * sessions_purchased + sessions_viewed) // (2 * sessions_viewed)) / 10000.0 END
+          AS view_to_purchase
+FROM g ORDER BY entry_source NULLS LAST
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import monday_week, ratio, step_flag, utc_date
 from shoplens.operators.common import distinct_orders
+from shoplens.operators.numbering import number_within
 
 
 def weekly_cohorts(activity: DataFrame, max_week_no: int = 2) -> DataFrame:
@@ -153,6 +154,32 @@ def purchase_frequency(orders: DataFrame) -> DataFrame:
     )
 
 
+def days_between_orders(orders: DataFrame) -> DataFrame:
+    """How many days pass between a buyer's consecutive orders.
+
+    Each buyer's distinct orders are numbered in (order_ts, order_id) order
+    with the range-partitioned numbering, so a buyer with a huge number of
+    orders is not one task; consecutive orders are then paired by an equi-join
+    on (user, number). One row per whole-day gap: pairs and buyers having it.
+    """
+    placed = (
+        distinct_orders(orders)
+        .where(F.col("user_id").isNotNull() & F.col("order_ts").isNotNull())
+        .select("user_id", "order_id", "order_ts")
+    )
+    numbered = number_within(placed, ["user_id"], [F.asc("order_ts"), F.asc("order_id")], "n", start=0)
+    later = numbered.select("user_id", (F.col("n") - 1).alias("n"), F.col("order_ts").alias("next_ts"))
+    gaps = numbered.join(later, ["user_id", "n"]).select(
+        "user_id",
+        F.floor((F.unix_micros("next_ts") - F.unix_micros("order_ts")) / F.lit(86_400_000_000)).cast("long").alias("days"),
+    )
+    return (
+        gaps.groupBy("days")
+        .agg(F.count(F.lit(1)).alias("order_pairs"), F.count_distinct("user_id").alias("buyers"))
+        .orderBy("days")
+    )
+
+
 def user_summary(events: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per user of either table: activity span, sessions, events, orders, revenue."""
     ev = (
@@ -260,3 +287,13 @@ WITH c AS (SELECT hour(event_ts AT TIME ZONE 'UTC') AS hour, event_type, count(*
 SELECT hour::INTEGER AS hour, event_type, events, ((20000 * events + total) // (2 * total)) / 10000.0 AS share
 FROM t ORDER BY hour, event_type NULLS LAST
 """
+
+DAYS_BETWEEN_ORDERS_SQL = """
+WITH d AS (SELECT DISTINCT order_id, user_id, order_ts FROM shop_orders
+           WHERE user_id IS NOT NULL AND order_ts IS NOT NULL),
+     l AS (SELECT user_id, order_ts,
+                  lead(order_ts) OVER (PARTITION BY user_id ORDER BY order_ts, order_id) AS next_ts FROM d)
+SELECT floor((epoch_us(next_ts) - epoch_us(order_ts)) / 86400000000)::BIGINT AS days,
+       count(*) AS order_pairs, count(DISTINCT user_id) AS buyers
+FROM l WHERE next_ts IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

@@ -91,6 +91,10 @@ def funnel_by_device(spark: SparkSession, folder: str) -> DataFrame:
     return reports.funnel_by(_ev(spark, folder), "device")
 
 
+def funnel_by_entry_source(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.funnel_by_entry_source(_ev(spark, folder))
+
+
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_products_by_revenue(_od(spark, folder))
 
@@ -136,6 +140,10 @@ def purchase_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return retention.purchase_frequency(_od(spark, folder))
 
 
+def days_between_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.days_between_orders(_od(spark, folder))
+
+
 def user_summary(spark: SparkSession, folder: str) -> DataFrame:
     return retention.user_summary(_ev(spark, folder), _od(spark, folder))
 
@@ -157,6 +165,10 @@ def session_depth_profile(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_depth_profile(_ev(spark, folder))
 
 
+def session_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_duration_profile(_ev(spark, folder))
+
+
 def device_switch_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.device_switch_sessions(_ev(spark, folder))
 

@@ -20,7 +20,8 @@ ORDERED = {
     "top_products_by_revenue", "top_products_by_purchases", "event_funnel", "daily_kpis",
     "cohort_retention", "cohort_purchase_retention", "daily_active_users", "weekly_active_users",
     "weekly_revenue", "average_order_value_daily", "session_depth_profile", "cart_abandonment_daily",
-    "daily_session_funnel", "purchase_frequency", "hourly_event_profile",
+    "daily_session_funnel", "purchase_frequency", "hourly_event_profile", "funnel_by_entry_source",
+    "session_duration_profile", "days_between_orders",
 }
 
 
