@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import epoch_seconds, utc_date
 from shoplens.operators.common import distinct_orders
 from shoplens.operators.numbering import number_within
-from shoplens.schemas import EVENT_COLUMNS, ORDER_COLUMNS
+from shoplens.schemas import EVENT_COLUMNS, FUNNEL_STEPS, ORDER_COLUMNS
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
@@ -43,6 +43,32 @@ def rebuild_event_ids(events: DataFrame) -> DataFrame:
     )
 
 
+def add_event_id(events: DataFrame, name: str = "event_id") -> DataFrame:
+    """Set ``name`` to the event log's id rule from user, session and epoch second."""
+    return events.withColumn(name, event_id_rule(F.col("user_id"), F.col("session_id"), F.col("event_ts")))
+
+
+def add_date(df: DataFrame, ts: str, name: str) -> DataFrame:
+    """Add the UTC calendar date of timestamp column ``ts`` as ``name``."""
+    return df.withColumn(name, utc_date(ts))
+
+
+def filter_steps(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
+    """Keep events whose type is exactly one of ``steps`` (a plain IN filter, pushed to the scan)."""
+    return events.where(F.col("event_type").isin(list(steps)))
+
+
+def number_orders(orders: DataFrame, width: int = 7) -> DataFrame:
+    """Renumber orders gaplessly from 1 in (user_id, session_id, order_id) order, NULL users first.
+
+    Uses the range-partitioned numbering, so no single task sees every order.
+    The new id is ``o_`` plus the number zero-padded to at least ``width`` digits.
+    """
+    order = [F.asc_nulls_first("user_id"), F.asc_nulls_first("session_id"), F.asc_nulls_first("order_id")]
+    numbered = number_within(orders, [], order, "_order_no", start=1)
+    return numbered.withColumn("order_id", F.format_string(f"o_%0{width}d", F.col("_order_no"))).drop("_order_no")
+
+
 def round_money(c: Column) -> Column:
     """Round a double amount half away from zero to cents, exactly, as a double."""
     return F.round(c.cast("decimal(20,6)"), 2).cast("double")

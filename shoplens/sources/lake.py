@@ -99,6 +99,20 @@ def publish_lake(
     return counts
 
 
+def table_counts(frames: dict[str, DataFrame]) -> DataFrame:
+    """One (table_name, row_count) row per named table, counted on the executors."""
+    counts = None
+    for name, df in frames.items():
+        part = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+def create_database(spark: SparkSession, name: str = "analytics_demo") -> None:
+    """Create the catalog database ``name`` if it does not exist."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}")
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -120,7 +134,7 @@ def register_tables(
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unknown format {fmt!r}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    create_database(spark, database)
     rows = None
     for table, schema in TABLE_SCHEMAS.items():
         name = table if fmt == "parquet" else f"{table}_csv"

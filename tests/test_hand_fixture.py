@@ -127,3 +127,27 @@ def test_results_do_not_depend_on_partitioning(spark, shop):
     ev, od = shop
     want = tuples(kpis.kpi_cards(ev, od))
     assert tuples(kpis.kpi_cards(ev.repartition(7), od.repartition(3))) == want
+
+
+def test_small_curation_steps(spark, shop):
+    from shoplens.operators import curate
+
+    ev, od = shop
+    assert curate.filter_steps(ev).count() == 8
+    assert curate.add_date(od, "order_ts", "d").where("d = order_date").count() == 4
+    ids = curate.add_event_id(ev, "rebuilt").select("rebuilt").first()[0]
+    assert ids == "e_u1_s1_1704103200"
+    renumbered = curate.number_orders(od).orderBy("order_id").collect()
+    assert [r.order_id for r in renumbered] == ["o_0000001", "o_0000002", "o_0000003", "o_0000004"]
+    assert [r.user_id for r in renumbered] == ["u1", "u2", "u2", "u4"]
+
+
+def test_table_counts_and_database(spark, shop):
+    from shoplens.sources import lake
+
+    ev, od = shop
+    counts = {r.table_name: r.row_count for r in lake.table_counts({"events": ev, "orders": od}).collect()}
+    assert counts == {"events": 11, "orders": 4}
+    lake.create_database(spark, "shop_fixture")
+    lake.create_database(spark, "shop_fixture")
+    assert spark.catalog.databaseExists("shop_fixture")
