@@ -17,13 +17,34 @@ from shoplens.operators.curate import round_money
 from shoplens.schemas import EVENT_COLUMNS, EVENT_TYPES
 
 
-def event_quality_report(events: DataFrame) -> DataFrame:
+def event_quality_report(events: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per column of the events: rows, NULL count and distinct non-NULL values.
 
     The table is turned into (column, value) pairs once and counted per pair
     with map-side aggregation, then per column; values compare as their exact
-    text form, which is one-to-one for every column type of the table.
+    text form, which is one-to-one for every column type of the table. With
+    ``exact=False`` distinct values are HyperLogLog++ estimates (relative
+    standard deviation ``rsd``), which need no shuffle of the values: a cheap
+    daily health check on very large logs.
     """
+    if not exact:
+        row = events.agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.count_if(F.col(c).isNull()).alias(f"n_{i}") for i, c in enumerate(EVENT_COLUMNS)],
+            *[F.approx_count_distinct(c, rsd).alias(f"d_{i}") for i, c in enumerate(EVENT_COLUMNS)],
+        )
+        per_column = F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col("rows"),
+                    F.col(f"n_{i}").alias("null_count"),
+                    F.col(f"d_{i}").alias("distinct_values"),
+                )
+                for i, c in enumerate(EVENT_COLUMNS)
+            ]
+        )
+        return row.select(F.inline(per_column)).orderBy("column_name")
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in EVENT_COLUMNS]
     )

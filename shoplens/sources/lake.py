@@ -25,6 +25,7 @@ DEFAULT_PREFIX = "data-analytics-demo"
 DEFAULT_DATABASE = "analytics_demo"
 TABLE_SCHEMAS = {"events": EVENTS_SCHEMA, "orders": ORDERS_SCHEMA}
 PARTITION_COLUMNS = {"events": "event_date", "orders": "order_date"}
+ID_COLUMNS = {"events": "event_id", "orders": "order_id"}
 
 
 def _join(*parts: str) -> str:
@@ -87,6 +88,10 @@ def publish_lake(
     for table, df in (("events", events), ("orders", orders)):
         df = df.select(*TABLE_SCHEMAS[table].names)
         part = PARTITION_COLUMNS[table] if partition_by_date else None
+        if part:
+            # Range-partition on (date, id): each task writes few date folders, and a
+            # very large date is split over several tasks instead of one.
+            df = df.repartitionByRange(F.col(part).asc_nulls_first(), F.col(ID_COLUMNS[table]).asc_nulls_first())
         for fmt in formats:
             path = table_folder(root, fmt, table, prefix)
             (write_csv if fmt == "csv" else write_parquet)(df, path, part)

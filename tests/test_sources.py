@@ -140,8 +140,13 @@ def test_publish_needs_both_tables(spark, scratch):
 def test_partitioned_publish(spark, scratch):
     ev = tables.events(spark, sample("sf0.001"))
     od = tables.orders(spark, sample("sf0.001"))
-    lake.publish_lake(ev, od, scratch, partition_by_date=True, parquet=False).collect()
+    counts = lake.publish_lake(ev, od, scratch, partition_by_date=True).collect()
+    assert {r.row_count for r in counts if r.table_name == "events"} == {ev.count()}
     assert glob.glob(f"{scratch}/{lake.DEFAULT_PREFIX}/csv/events/event_date=*")
+    for fmt in ("csv", "parquet"):
+        back = lake._read_back(spark, lake.table_folder(scratch, fmt, "events"), fmt, "events")
+        assert back.columns == ev.columns
+        assert back.exceptAll(ev).count() == 0 and ev.exceptAll(back).count() == 0, fmt
 
 
 def test_register_tables_is_repeatable(spark, scratch):
@@ -165,3 +170,15 @@ def test_export_writes_one_sorted_file(spark, scratch):
         text = handle.read().splitlines()
     assert text[0] == "order_date,orders,revenue_usd" and "E" not in "".join(text[1:])
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in result.collect()]
+
+
+def test_approximate_quality_report_is_close(spark):
+    from shoplens.operators import quality
+
+    events = tables.events(spark, sample("sf0.01"))
+    exact = {r.column_name: r for r in quality.event_quality_report(events).collect()}
+    approx = {r.column_name: r for r in quality.event_quality_report(events, exact=False).collect()}
+    assert exact.keys() == approx.keys()
+    for name, row in exact.items():
+        assert (approx[name].rows, approx[name].null_count) == (row.rows, row.null_count)
+        assert abs(approx[name].distinct_values - row.distinct_values) <= max(1, 0.05 * row.distinct_values)
