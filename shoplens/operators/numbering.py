@@ -39,12 +39,16 @@ def number_within(
     name: str,
     start: int = 0,
     partitions: int | None = None,
+    group_min: str | None = None,
 ) -> DataFrame:
     """Add ``name``: position of each row inside its ``keys`` group in ``order``.
 
     ``keys`` may be empty for one global numbering. NULL keys form one group.
     Positions start at ``start`` and have no gaps; rows tied on every ``order``
-    column take consecutive positions in an unspecified order.
+    column take consecutive positions in an unspecified order. With
+    ``group_min`` the least value of that column in the row's group is added as
+    ``<group_min>_group_min``, taken from the small run table instead of a
+    second aggregation over all rows.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,17 +63,22 @@ def number_within(
     )
     shared_dir(spark)
     tagged = tagged.checkpoint(eager=True)
+    extra = [F.min(group_min).alias("_run_min")] if group_min else []
     runs = tagged.groupBy(_PART, *keys).agg(
-        F.min(_ROW).alias(_FIRST), F.count(F.lit(1)).alias(_SIZE)
+        F.min(_ROW).alias(_FIRST), F.count(F.lit(1)).alias(_SIZE), *extra
     )
     earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn(_BEFORE, F.coalesce(F.sum(_SIZE).over(earlier), F.lit(0)))
+    min_name = f"{group_min}_group_min" if group_min else None
+    if group_min:
+        runs = runs.withColumn(min_name, F.min("_run_min").over(Window.partitionBy(*keys)))
 
     runs = runs.select(
         F.col(_PART).alias("_r" + _PART),
         *[F.col(k).alias("_r_" + k) for k in keys],
         _FIRST,
         _BEFORE,
+        *([min_name] if group_min else []),
     )
     if not keys:
         # One run per partition: the table has exactly `n` rows.
@@ -78,4 +87,6 @@ def number_within(
         tagged[k].eqNullSafe(runs["_r_" + k]) for k in keys
     ]
     position = F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST) + F.lit(start)
-    return tagged.join(runs, cond, "inner").select(*columns, position.alias(name))
+    return tagged.join(runs, cond, "inner").select(
+        *columns, position.alias(name), *([min_name] if group_min else [])
+    )
