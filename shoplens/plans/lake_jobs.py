@@ -137,3 +137,22 @@ SELECT 'analytics_demo' AS database, 'events' AS table_name, 'parquet' AS format
 UNION ALL
 SELECT 'analytics_demo', 'orders', 'parquet', (SELECT count(*) FROM shop_orders)
 """
+
+RUN_SQL_REPORTS_SQL = """
+SELECT 'executive_kpis_joined' AS report, 1::BIGINT AS row_count
+UNION ALL SELECT 'daily_revenue', (SELECT count(*) FROM (SELECT DISTINCT order_date FROM shop_orders))
+UNION ALL SELECT 'session_funnel', 1
+UNION ALL SELECT 'conversion_by_device',
+  (SELECT count(*) FROM (SELECT DISTINCT d FROM (SELECT max(device) AS d FROM shop_events GROUP BY session_id)))
+UNION ALL SELECT 'top_products_by_revenue',
+  least(15, (SELECT count(*) FROM (SELECT DISTINCT product_id, product_name FROM shop_orders)))
+"""
+
+REFRESH_DASHBOARD_SQL = f"""
+SELECT 'kpi_cards' AS sheet, 1::BIGINT AS row_count
+UNION ALL SELECT 'event_funnel', 4
+UNION ALL SELECT 'daily_trend', (SELECT count(*) FROM (SELECT DISTINCT order_date FROM shop_orders))
+UNION ALL SELECT 'top_products',
+  least(15, (SELECT count(*) FROM (SELECT DISTINCT product_name FROM shop_events WHERE event_type = 'purchase')))
+UNION ALL SELECT 'cohort_retention', (SELECT count(*) FROM ({retention.COHORT_RETENTION_SQL}))
+"""

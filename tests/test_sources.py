@@ -7,6 +7,7 @@ import glob
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -182,3 +183,13 @@ def test_approximate_quality_report_is_close(spark):
     for name, row in exact.items():
         assert (approx[name].rows, approx[name].null_count) == (row.rows, row.null_count)
         assert abs(approx[name].distinct_values - row.distinct_values) <= max(1, 0.05 * row.distinct_values)
+
+
+@pytest.mark.parametrize("name", ["run_sql_reports", "refresh_dashboard", "publish_lake", "register_tables"])
+def test_whole_jobs_match_reference_counts(spark, name):
+    from tests.conftest import duck, same_rows
+
+    folder = sample("sf0.01")
+    got = getattr(lake_jobs, name)(spark, folder).collect()
+    want = duck(folder).execute(getattr(lake_jobs, name.upper() + "_SQL")).fetchall()
+    assert same_rows(got, want)
