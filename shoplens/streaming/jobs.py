@@ -47,11 +47,37 @@ def start_upsert_orders(orders: DataFrame, table: str, checkpoint: str, trigger:
     return _start(orders.select(*ORDER_COLUMNS).writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
-def curated_orders(spark: SparkSession, table: str) -> DataFrame:
-    """One row per order id: the row of the latest batch that carried it."""
+def curated_orders(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+    """One row per order id: the row of the latest batch that carried it.
+
+    With a ``snapshot`` written by ``compact_orders``, only batches after the
+    snapshot's last batch are read (the batch id is a partition column, so the
+    older batch folders are pruned) and merged with the snapshot.
+    """
+    rows = read_batches(spark, table, ORDERS_SCHEMA)
+    if snapshot is not None:
+        full = T.StructType(list(ORDERS_SCHEMA.fields) + [T.StructField(BATCH, T.LongType())])
+        base = spark.read.schema(full).parquet(snapshot)
+        rows = base.unionByName(rows.where(F.col(BATCH) > base.select(F.max(BATCH)).scalar()))
+    latest = F.max_by(F.struct(*ORDER_COLUMNS, BATCH), F.col(BATCH))
+    merged = rows.groupBy("order_id").agg(latest.alias("r")).select("r.*")
+    return merged.drop(BATCH)
+
+
+def compact_orders(spark: SparkSession, table: str, snapshot: str, previous: str | None = None) -> None:
+    """Write the merged curated table (with each row's batch id) to a new ``snapshot`` folder.
+
+    Readers then pass ``snapshot`` to ``curated_orders`` and skip the batches it
+    covers. ``previous`` is the snapshot to build on, if any.
+    """
     rows = read_batches(spark, table, ORDERS_SCHEMA)
-    latest = F.max_by(F.struct(*ORDER_COLUMNS), F.col(BATCH))
-    return rows.groupBy("order_id").agg(latest.alias("r")).select("r.*")
+    if previous is not None:
+        full = T.StructType(list(ORDERS_SCHEMA.fields) + [T.StructField(BATCH, T.LongType())])
+        base = spark.read.schema(full).parquet(previous)
+        rows = base.unionByName(rows.where(F.col(BATCH) > base.select(F.max(BATCH)).scalar()))
+    latest = F.max_by(F.struct(*ORDER_COLUMNS, BATCH), F.col(BATCH))
+    merged = rows.groupBy("order_id").agg(latest.alias("r")).select("r.*")
+    merged.write.mode("errorifexists").parquet(snapshot)
 
 
 # Event funnel: bounded state (one counter per event type value), complete output.

@@ -103,3 +103,23 @@ def test_upsert_replay_is_idempotent(spark, scratch):
     after = stream.curated_orders(spark, f"{scratch}/t")
     assert same_rows(before, after.collect())
     assert after.count() == od.select("order_id").distinct().count()
+
+
+def test_compacted_orders_equal_the_merged_log(spark, scratch):
+    od = tables.orders(spark, sample("odd"))
+    os.makedirs(f"{scratch}/in")
+
+    def arrive(df, name: str) -> None:
+        df.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/{name}")
+        for part in os.listdir(f"{scratch}/{name}"):
+            if part.endswith(".parquet"):
+                os.link(f"{scratch}/{name}/{part}", f"{scratch}/in/{name}-{part}")
+
+    arrive(od.limit(300), "a")
+    run_available(stream.start_upsert_orders(order_stream(spark, f"{scratch}/in"), f"{scratch}/t", f"{scratch}/cp"))
+    stream.compact_orders(spark, f"{scratch}/t", f"{scratch}/snap1")
+    arrive(od, "b")
+    run_available(stream.start_upsert_orders(order_stream(spark, f"{scratch}/in"), f"{scratch}/t", f"{scratch}/cp"))
+    with_snapshot = stream.curated_orders(spark, f"{scratch}/t", f"{scratch}/snap1").collect()
+    assert same_rows(with_snapshot, stream.curated_orders(spark, f"{scratch}/t").collect())
+    assert same_rows(with_snapshot, od.dropDuplicates(["order_id"]).collect())
