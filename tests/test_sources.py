@@ -193,3 +193,14 @@ def test_whole_jobs_match_reference_counts(spark, name):
     got = getattr(lake_jobs, name)(spark, folder).collect()
     want = duck(folder).execute(getattr(lake_jobs, name.upper() + "_SQL")).fetchall()
     assert same_rows(got, want)
+
+
+def test_landing_job_writes_rows_and_quarantine_in_one_pass(spark, scratch):
+    lines = tables.csv_lines(spark, sample("odd"))
+    audit = {r.file_name: tuple(r) for r in landing.land_csv_lines(lines, scratch).collect()}
+    assert audit == {r.file_name: tuple(r) for r in landing.landing_file_audit(lines).collect()}
+    for kind, parse, bad in (("events", landing.load_events_csv, landing.quarantined_events),
+                             ("orders", landing.load_orders_csv, landing.quarantined_orders)):
+        got = landing.landed_rows(spark, scratch, kind)
+        assert got.exceptAll(parse(lines)).count() == 0 and parse(lines).exceptAll(got).count() == 0
+        assert landing.landed_quarantine(spark, scratch, kind).count() == bad(lines).count()
