@@ -145,11 +145,13 @@ def purchase_frequency(orders: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
-    total = per_user.select(F.count(F.lit(1))).scalar()
+    # The share's denominator is summed over the aggregated table, whose rows
+    # are the distinct order counts (a handful), not over the buyers again.
+    everyone = Window.partitionBy()
     return (
         per_user.groupBy("order_count")
         .agg(F.count(F.lit(1)).alias("buyers"))
-        .withColumn("share", ratio(F.col("buyers"), total))
+        .withColumn("share", ratio(F.col("buyers"), F.sum("buyers").over(everyone)))
         .orderBy("order_count")
     )
 
