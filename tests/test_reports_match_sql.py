@@ -55,3 +55,14 @@ def test_column_names_follow_reference(spark):
     for name, sql in REFERENCE.items():
         want = [d[0] for d in duck(path).execute(sql).description]
         assert getattr(jobs, name)(spark, path).columns == want, name
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["load_events_parquet", "load_orders_parquet", "export_result_csv"])
+def test_loaders_and_export_match_reference_sql(spark, name, folder):
+    from shoplens.plans import lake_jobs
+
+    path = sample(folder)
+    got = getattr(lake_jobs, name)(spark, path).collect()
+    want = duck(path).execute(getattr(lake_jobs, name.upper() + "_SQL")).fetchall()
+    assert same_rows(got, want, ordered=name == "export_result_csv"), name
