@@ -20,9 +20,10 @@ from shoplens.schemas import EVENT_COLUMNS, EVENT_TYPES
 def event_quality_report(events: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per column of the events: rows, NULL count and distinct non-NULL values.
 
-    The table is turned into (column, value) pairs once and counted per pair
-    with map-side aggregation, then per column; values compare as their exact
-    text form, which is one-to-one for every column type of the table. With
+    Each column is counted per distinct value on its own, reading only that
+    column and aggregating on its native type with map-side partial
+    aggregation; only the distinct values are cast to text to meet in one
+    table. The single-column scans add up to one scan of the table. With
     ``exact=False`` distinct values are HyperLogLog++ estimates (relative
     standard deviation ``rsd``), which need no shuffle of the values: a cheap
     daily health check on very large logs.
@@ -45,10 +46,13 @@ def event_quality_report(events: DataFrame, exact: bool = True, rsd: float = 0.0
             ]
         )
         return row.select(F.inline(per_column)).orderBy("column_name")
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in EVENT_COLUMNS]
-    )
-    per_value = events.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    per_value = None
+    for c in EVENT_COLUMNS:
+        counted = events.groupBy(c).agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), "n"
+        )
+        per_value = counted if per_value is None else per_value.unionByName(counted)
     return (
         per_value.groupBy("column_name")
         .agg(
