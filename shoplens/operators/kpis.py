@@ -33,6 +33,11 @@ def _cards(users: Column, sessions: Column, orders: Column, revenue: Column) ->
     ]
 
 
+def _distinct_ids(events: DataFrame, column: str, *keys: str) -> DataFrame:
+    """Distinct non-NULL values of ``column`` (per ``keys``), reduced map-side first."""
+    return events.where(F.col(column).isNotNull()).select(*keys, column).distinct()
+
+
 def _with_rate(df: DataFrame) -> DataFrame:
     return df.withColumn("orders_per_session", ratio("orders", "sessions"))
 
@@ -52,8 +57,11 @@ def executive_kpis_joined(events: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("event_rows"))
     )
     matched = orders.where(F.col("session_id").isNotNull()).join(per_session, "session_id")
+    # Distinct ids are reduced per kind first (the session rows above double as
+    # the distinct sessions), so the final aggregate counts plain rows.
     parts = {
-        "e": events.select("user_id", "session_id"),
+        "u": _distinct_ids(events, "user_id"),
+        "s": per_session.select("session_id"),
         "o": matched.select(
             "order_id", (money("revenue") * F.col("event_rows")).alias("weighted_revenue")
         ),
@@ -61,8 +69,8 @@ def executive_kpis_joined(events: DataFrame, orders: DataFrame) -> DataFrame:
     row = single_row(
         parts,
         _cards(
-            F.count_distinct(of_kind("e", "user_id")),
-            F.count_distinct(of_kind("e", "session_id")),
+            F.count(of_kind("u", "user_id")),
+            F.count(of_kind("s", "session_id")),
             F.count_distinct(of_kind("o", "order_id")),
             F.round(F.sum(of_kind("o", "weighted_revenue")), 2).cast("double"),
         ),
@@ -77,14 +85,15 @@ def kpi_cards(events: DataFrame, orders: DataFrame) -> DataFrame:
     orders and revenue from the distinct orders (with or without events).
     """
     parts = {
-        "e": events.select("user_id", "session_id"),
+        "u": _distinct_ids(events, "user_id"),
+        "s": _distinct_ids(events, "session_id"),
         "o": distinct_orders(orders).select("order_id", money("revenue").alias("amount")),
     }
     row = single_row(
         parts,
         _cards(
-            F.count_distinct(of_kind("e", "user_id")),
-            F.count_distinct(of_kind("e", "session_id")),
+            F.count(of_kind("u", "user_id")),
+            F.count(of_kind("s", "session_id")),
             F.count(of_kind("o", "order_id")),
             F.sum(of_kind("o", "amount")).cast("double"),
         ),
@@ -114,10 +123,10 @@ def daily_kpis(events: DataFrame, orders: DataFrame) -> DataFrame:
     Users and sessions are counted per stored event_date (a session spanning
     midnight counts on both days); orders and revenue per stored order_date.
     """
+    dated = events.where(F.col("event_date").isNotNull()).withColumnRenamed("event_date", "day")
     parts = {
-        "e": events.where(F.col("event_date").isNotNull()).select(
-            F.col("event_date").alias("day"), "user_id", "session_id"
-        ),
+        "u": _distinct_ids(dated, "user_id", "day"),
+        "s": _distinct_ids(dated, "session_id", "day"),
         "o": distinct_orders(orders)
         .where(F.col("order_date").isNotNull())
         .select(F.col("order_date").alias("day"), "order_id", money("revenue").alias("amount")),
@@ -128,8 +137,8 @@ def daily_kpis(events: DataFrame, orders: DataFrame) -> DataFrame:
         tagged = frame if tagged is None else tagged.unionByName(frame, allowMissingColumns=True)
     out = tagged.groupBy("day").agg(
         *_cards(
-            F.count_distinct(of_kind("e", "user_id")),
-            F.count_distinct(of_kind("e", "session_id")),
+            F.count(of_kind("u", "user_id")),
+            F.count(of_kind("s", "session_id")),
             F.count(of_kind("o", "order_id")),
             F.sum(of_kind("o", "amount")).cast("double"),
         )
