@@ -184,16 +184,23 @@ def days_between_orders(orders: DataFrame) -> DataFrame:
 
 def user_summary(events: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per user of either table: activity span, sessions, events, orders, revenue."""
-    ev = (
+    # Two hashed levels: (user, session) rows first, then per user, so the
+    # distinct session count needs no expanded copy of every event row.
+    per_session = (
         events.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
+        .groupBy("user_id", "session_id")
         .agg(
-            F.min("event_ts").alias("first_seen"),
-            F.max("event_ts").alias("last_seen"),
-            F.count_distinct("session_id").alias("sessions"),
-            F.count(F.lit(1)).alias("events"),
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            F.count(F.lit(1)).alias("rows"),
         )
     )
+    ev = per_session.groupBy("user_id").agg(
+        F.min("first_ts").alias("first_seen"),
+        F.max("last_ts").alias("last_seen"),
+        F.count("session_id").alias("sessions"),
+        F.sum("rows").alias("events"),
+    )
     od = (
         distinct_orders(orders)
         .where(F.col("user_id").isNotNull())
