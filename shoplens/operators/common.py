@@ -45,19 +45,25 @@ def of_kind(kind: str, column: str) -> Column:
 def left_join_non_null(
     left: DataFrame, right: DataFrame, keys: list[str], how: str = "left"
 ) -> DataFrame:
-    """Left outer equi-join where a NULL key never matches.
+    """Left outer equi-join where a NULL key never matches, without a NULL hot spot.
 
-    Rows with a NULL key are passed through with NULL right-hand columns
-    instead of being shuffled to the single partition that NULL hashes to,
-    so a large NULL group cannot skew the join.
+    Spark hashes every NULL key to the same shuffle partition, so a large NULL
+    group would land in one task. The join therefore adds a salt to the key:
+    0 on right rows and on left rows with complete keys, a hash of the whole
+    row on left rows with a NULL key. Such rows spread over all
+    partitions and still match nothing, and the left table is scanned once.
     """
-    has_keys = None
+    any_null = None
     for k in keys:
-        cond = F.col(k).isNotNull()
-        has_keys = cond if has_keys is None else has_keys & cond
-    matched = left.where(has_keys).join(right, keys, how)
-    unmatched = left.where(~has_keys)
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+        cond = F.col(k).isNull()
+        any_null = cond if any_null is None else any_null | cond
+    salt = F.when(any_null, F.xxhash64(*[F.col(c) for c in left.columns])).otherwise(F.lit(0).cast("long"))
+    salted_left = left.withColumn("_join_salt", salt)
+    # Written as an expression, not a literal, so that the salt stays part of the
+    # equi-join key (a literal would be folded into a filter and leave the NULL
+    # keys on one partition); it is 0 on every right row that can match.
+    salted_right = right.withColumn("_join_salt", F.when(any_null, F.lit(-1)).otherwise(F.lit(0)).cast("long"))
+    return salted_left.join(salted_right, [*keys, "_join_salt"], how).drop("_join_salt")
 
 
 def per_session(events: DataFrame, text: list[str], flags: dict[str, Column]) -> DataFrame:

@@ -44,3 +44,14 @@ def test_no_python_in_report_plans(spark):
 def test_joined_kpis_do_not_materialise_the_fan_out(spark):
     text = plan(jobs.executive_kpis_joined(spark, sample("sf0.001")))
     assert text.count("SortMergeJoin") + text.count("BroadcastHashJoin") + text.count("ShuffledHashJoin") == 1
+
+
+def test_null_keys_are_salted_into_the_join_key(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.events_join_orders(spark, sample("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin [session_id" in text and "_join_salt" in text.split("SortMergeJoin")[1].split("\n")[0]
+    assert text.count("shop_events.parquet") == 1
