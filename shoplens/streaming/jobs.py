@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import money, money_sum, ratio
-from shoplens.operators.common import step_flags
+from shoplens.operators.common import per_session, session_step_flags
 from shoplens.schemas import EVENT_COLUMNS, EVENTS_SCHEMA, FUNNEL_STEPS, ORDER_COLUMNS, ORDERS_SCHEMA, STEP_COUNTS, STEP_FLAGS
 from shoplens.streaming.common import BATCH, read_batches, write_batch
 
@@ -155,8 +155,7 @@ def start_session_partials(events: DataFrame, table: str, checkpoint: str, trigg
     """Write, per micro-batch, each session's greatest device and step flags in that batch."""
 
     def partial(batch: DataFrame, batch_id: int) -> None:
-        per_session = batch.groupBy("session_id").agg(F.max("device").alias("device"), *step_flags())
-        write_batch(per_session, table, batch_id)
+        write_batch(per_session(batch, ["device"], session_step_flags()), table, batch_id)
 
     return _start(events.writeStream.foreachBatch(partial), checkpoint, trigger)
 
@@ -164,9 +163,7 @@ def start_session_partials(events: DataFrame, table: str, checkpoint: str, trigg
 def merged_sessions(spark: SparkSession, table: str) -> DataFrame:
     """Session device and step flags over all batches (NULL session ids form one session)."""
     rows = read_batches(spark, table, _SESSION_PARTIAL)
-    return rows.groupBy("session_id").agg(
-        F.max("device").alias("device"), *[F.max(flag).alias(flag) for flag in STEP_FLAGS]
-    )
+    return per_session(rows, ["device"], {flag: F.col(flag) for flag in STEP_FLAGS})
 
 
 def session_funnel_result(spark: SparkSession, table: str) -> DataFrame:
