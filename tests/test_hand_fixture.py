@@ -151,3 +151,15 @@ def test_table_counts_and_database(spark, shop):
     lake.create_database(spark, "shop_fixture")
     lake.create_database(spark, "shop_fixture")
     assert spark.catalog.databaseExists("shop_fixture")
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys, scratch):
+    from shoplens.__main__ import main
+    from shoplens.plans.catalog import all_jobs
+    from tests.conftest import sample
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "kpi_cards" in listed and "stream_kpi_cards" in listed and len(listed) == len(all_jobs())
+    assert main(["kpi_cards", sample("sf0.001"), "--out", f"{scratch}/cards"]) == 0
+    assert spark.read.parquet(f"{scratch}/cards").count() == 1
