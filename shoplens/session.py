@@ -63,13 +63,13 @@ def shared_dir(spark: SparkSession) -> str:
     not survive the loss of an executor.
     """
     sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
     if configured:
         sc.setCheckpointDir(configured)
-        return sc._jsc.sc().getCheckpointDir().get()
+        return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise ValueError(
             f"set {CHECKPOINT_CONF} to a folder on shared storage; "
@@ -77,7 +77,7 @@ def shared_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
     sc.setCheckpointDir(local)
-    return sc._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, name: str) -> str:
