@@ -77,3 +77,27 @@ def test_approximate_counts_stay_close(lake):
     for r in retention.approx_daily_active_users(ev).collect():
         want = daily_exact[r.day].active_users
         assert abs(r.active_users - want) <= max(1 if want < 20 else 0, 0.05 * want)
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda ev, od, pc: reports.conversion_by_device(ev),
+        lambda ev, od, pc: retention.cohort_retention(ev),
+        lambda ev, od, pc: sessions.number_sessions(ev),
+        lambda ev, od, pc: sessions.sequence_events(ev),
+        lambda ev, od, pc: sessions.session_summary(ev),
+        lambda ev, od, pc: sales.revenue_by_entry_source(ev, od),
+        lambda ev, od, pc: kpis.daily_kpis(ev, od),
+    ],
+    ids=["conversion_by_device", "cohort_retention", "number_sessions", "sequence_events",
+         "session_summary", "revenue_by_entry_source", "daily_kpis"],
+)
+def test_results_do_not_depend_on_input_partitioning(spark, build):
+    from tests.conftest import same_rows
+
+    folder = sample("odd")
+    ev, od, pc = tables.events(spark, folder), tables.orders(spark, folder), tables.products(spark, folder)
+    one = build(ev.coalesce(1), od.coalesce(1), pc).collect()
+    many = build(ev.repartition(7), od.repartition(5), pc).collect()
+    assert same_rows(one, many)
