@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +63,10 @@ def number_within(
         .withColumn(_ROW, F.monotonically_increasing_id())
     )
     shared_dir(spark)
-    tagged = tagged.checkpoint(eager=True)
+    # Persist first so that writing the checkpoint does not sort the rows again.
+    staged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = staged.checkpoint(eager=True)
+    staged.unpersist()
     extra = [F.min(group_min).alias("_run_min")] if group_min else []
     runs = tagged.groupBy(_PART, *keys).agg(
         F.min(_ROW).alias(_FIRST), F.count(F.lit(1)).alias(_SIZE), *extra
