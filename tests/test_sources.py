@@ -204,3 +204,39 @@ def test_landing_job_writes_rows_and_quarantine_in_one_pass(spark, scratch):
         got = landing.landed_rows(spark, scratch, kind)
         assert got.exceptAll(parse(lines)).count() == 0 and parse(lines).exceptAll(got).count() == 0
         assert landing.landed_quarantine(spark, scratch, kind).count() == bad(lines).count()
+
+
+def _encode_field(value: str | None) -> str:
+    """The landing dialect by hand: quote when needed, escape quotes and backslashes."""
+    if value is None:
+        return ""
+    if any(ch in value for ch in ',"\\') or value == "":
+        return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
+    return value
+
+
+def test_landing_parser_round_trips_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up product names built from awkward characters.
+    alphabet = list('ab ,"\\xyz\u00e9\u4e2d\u0416-') + ["  "]
+    rows, lines = [], []
+    for i in range(300):
+        name = None if rng.random() < 0.1 else "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 25)))
+        if name == "":
+            name = None
+        source = rng.choice(["organic", "paid", " email ", None])
+        ts = dt.datetime(2026, 3, 1 + i % 28, i % 24, i % 60, i % 60, (i * 1237) % 1_000_000)
+        fields = [f"e_{i}", ts.strftime("%Y-%m-%dT%H:%M:%S.%f") + "+00:00", ts.strftime("%Y-%m-%d"),
+                  f"u_{i % 7}", f"s_{i % 50}", "page_view", "p_0001", name, "mobile", "US", source]
+        lines.append((i + 2, ",".join(_encode_field(f) for f in fields)))
+        rows.append((f"e_{i}", ts, name, source))
+    df = spark.createDataFrame(
+        [("landing/events/r.csv", 1, EVENT_HEADER)] + [("landing/events/r.csv", n, text) for n, text in lines],
+        "file_name string, line_no bigint, line string",
+    )
+    got = {r.event_id: (r.event_id, r.event_ts, r.product_name, r.traffic_source)
+           for r in landing.load_events_csv(df).collect()}
+    assert landing.quarantined_events(df).count() == 0
+    assert got == {r[0]: r for r in rows}
