@@ -31,3 +31,18 @@ def test_global_numbering_is_gapless(spark):
     rows = got.orderBy("n").collect()
     assert [r.n for r in rows] == list(range(1, 5_001))
     assert [r.v for r in rows] == sorted(r.v for r in rows)
+
+
+def test_random_groups_and_partition_counts(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up rows: skewed keys, NULL keys, many ties on the order column.
+    rows = [(rng.choice(["a", "a", "a", "b", "c", None]), rng.randint(0, 20), i) for i in range(3_000)]
+    df = spark.createDataFrame(rows, "key string, t int, id long")
+    want = df.withColumn(
+        "pos", F.row_number().over(Window.partitionBy("key").orderBy("t", "id"))
+    )
+    for partitions in (1, 3, 16):
+        got = number_within(df, ["key"], [F.asc("t"), F.asc("id")], "pos", start=1, partitions=partitions)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, partitions
