@@ -177,6 +177,10 @@ def cart_abandonment_daily(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.cart_abandonment_daily(_ev(spark, folder))
 
 
+def checkout_abandonment_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.checkout_abandonment_by_device(_ev(spark, folder))
+
+
 def daily_session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.daily_session_funnel(_ev(spark, folder))
 

@@ -21,7 +21,7 @@ ORDERED = {
     "cohort_retention", "cohort_purchase_retention", "daily_active_users", "weekly_active_users",
     "weekly_revenue", "average_order_value_daily", "session_depth_profile", "cart_abandonment_daily",
     "daily_session_funnel", "purchase_frequency", "hourly_event_profile", "funnel_by_entry_source",
-    "session_duration_profile", "days_between_orders",
+    "session_duration_profile", "days_between_orders", "checkout_abandonment_by_device",
 }
 
 
