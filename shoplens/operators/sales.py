@@ -16,13 +16,19 @@ from shoplens.operators.common import distinct_orders, left_join_non_null, per_s
 
 def weekly_revenue(orders: DataFrame) -> DataFrame:
     """Orders, buyers and revenue per Monday-based week of the order date."""
-    return (
+    # Two hashed levels, (week, buyer) then week, instead of a distinct count
+    # beside the sums.
+    per_buyer = (
         distinct_orders(orders)
-        .groupBy(monday_week("order_date").alias("week"))
+        .groupBy(monday_week("order_date").alias("week"), "user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(money("revenue")).alias("amount"))
+    )
+    return (
+        per_buyer.groupBy("week")
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count_distinct("user_id").alias("buyers"),
-            money_sum("revenue").alias("revenue_usd"),
+            F.sum("n").cast("long").alias("orders"),
+            F.count("user_id").alias("buyers"),
+            F.sum("amount").cast("double").alias("revenue_usd"),
         )
         .orderBy(F.asc_nulls_last("week"))
     )
