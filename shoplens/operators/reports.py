@@ -19,21 +19,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import money_sum, ratio
+from shoplens.functions import money, ratio
 from shoplens.functions import step_flag
 from shoplens.operators.common import per_session, session_step_flags, step_flags
 from shoplens.schemas import FUNNEL_STEPS, STEP_COUNTS, STEP_FLAGS
 
 
+def _revenue_per_order(orders: DataFrame, *keys: str) -> DataFrame:
+    """Revenue per (keys, order_id) with every row added, repeated rows included.
+
+    Counting orders as the non-NULL ids of this table gives the distinct count
+    without a separate distinct aggregation beside the sum.
+    """
+    return orders.groupBy(*keys, "order_id").agg(F.sum(money("revenue")).alias("amount"))
+
+
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Per order_date, ascending with NULL last: distinct orders and revenue.
 
     As in the SQL report, a repeated order row counts once in ``orders`` but
     adds its revenue again; currency is ignored.
     """
+    per_order = _revenue_per_order(orders, "order_date")
     return (
-        orders.groupBy("order_date")
-        .agg(F.count_distinct("order_id").alias("orders"), money_sum("revenue").alias("revenue_usd"))
+        per_order.groupBy("order_date")
+        .agg(F.count("order_id").alias("orders"), F.sum("amount").cast("double").alias("revenue_usd"))
         .orderBy(F.asc_nulls_last("order_date"))
     )
 
@@ -128,9 +138,10 @@ def top_products_by_revenue(orders: DataFrame, n: int = 15) -> DataFrame:
     Ties are broken by product_id, then product_name, NULLs last; NULL
     revenue ranks lowest.
     """
+    per_order = _revenue_per_order(orders, "product_id", "product_name")
     return (
-        orders.groupBy("product_id", "product_name")
-        .agg(F.count_distinct("order_id").alias("orders"), money_sum("revenue").alias("revenue_usd"))
+        per_order.groupBy("product_id", "product_name")
+        .agg(F.count("order_id").alias("orders"), F.sum("amount").cast("double").alias("revenue_usd"))
         .orderBy(
             F.desc_nulls_last("revenue_usd"),
             F.asc_nulls_last("product_id"),
