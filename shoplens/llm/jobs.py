@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, url_filter
+from shoplens.llm import bpe, language_id, quality_classifier, quality_rules, url_filter
 from shoplens.session import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -29,6 +29,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _remainder(divisor: int) -> Column:
+    """A stable fold number of each document."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
 def _tokens(spark: SparkSession) -> list[bytes]:
     """The vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
     return bpe.load_ranks(spark, f"file://{os.path.join(os.environ['TOKENIZER_DIR'], RANK_FILE)}")
@@ -50,3 +55,27 @@ def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host and path, the rule that fits best, and whether the page may be used."""
     pages = _table(spark, folder, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document; documents labelled good are the trusted set."""
+    documents = _table(spark, folder, "documents")
+    trusted = quality_rules.trusted_texts(documents, _table(spark, folder, "labels").where("quality = 1"))
+    return quality_rules.judge(documents, quality_rules.fit(documents, trusted))
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of four documents in five."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(_remainder(5) != 0)
+    scored = quality_classifier.score(documents, quality_classifier.fit(documents, labels))
+    good = F.col("score") >= quality_classifier.THRESHOLD
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", good.cast("int").alias("predicted"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two documents in three."""
+    documents = _table(spark, folder, "documents")
+    model = language_id.fit(documents.where(_remainder(3) != 1))
+    predicted = language_id.predict(documents, model)
+    return predicted.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")

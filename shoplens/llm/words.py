@@ -16,8 +16,8 @@ import pyarrow as pa
 SLICE_BYTES = 4 << 20  # text bytes worked on at once
 SEGMENT_BYTES = 1 << 17  # bytes per prefix-sum; small enough to stay in the CPU cache
 
-_SEPARATOR = np.zeros(256, bool)
-_SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+SEPARATOR = np.zeros(256, bool)
+SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -78,7 +78,7 @@ class Texts:
         """The same texts with A-Z in lower case."""
         return Texts(_LOWER[self.data], self.offsets, self.first)
 
-    def spans(self, separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def spans(self, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of the words, and where each text's words begin (one more than texts)."""
         if not len(self.data):
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(self) + 1, np.int64)
@@ -131,3 +131,28 @@ def ngrams(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, n
     for k in range(1, n):
         h = h * np.uint64(_BASE) + words[at + k]
     return (mix(h) if n > 1 else h), run_bounds
+
+
+def byte_ngrams(texts: Texts, n: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of every run of ``n`` bytes within a text, and where each text's runs begin."""
+    count = len(texts.data) - n + 1
+    lengths = np.maximum(np.diff(texts.offsets) - n + 1, 0)
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    if not bounds[-1]:
+        return np.zeros(0, np.uint32), bounds
+    h = np.zeros(count, np.uint32)
+    for k in range(n):
+        h = (h ^ texts.data[k : k + count]) * np.uint32(0x01000193)
+    h ^= h >> np.uint32(15)
+    h *= np.uint32(0x2C1B3C6D)
+    h ^= h >> np.uint32(13)
+    inside = np.ones(count, bool)
+    for k in range(1, n):  # runs that would reach into the next text
+        cut = texts.offsets[1:-1] - k
+        inside[cut[(cut >= 0) & (cut < count)]] = False
+    return (h[inside] if len(texts) > 1 else h) % np.uint32(buckets), bounds
+
+
+def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of the values between one bound and the next."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
