@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, language_id, quality_classifier, quality_rules, url_filter
+from shoplens.llm import bpe, html_text, language_id, quality_classifier, quality_rules, url_filter
 from shoplens.session import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -79,3 +79,9 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit(documents.where(_remainder(3) != 1))
     predicted = language_id.predict(documents, model)
     return predicted.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = html_text.extract(_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
