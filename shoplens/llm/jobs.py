@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, html_text, language_id, quality_classifier, quality_rules, url_filter
+from shoplens.llm import bpe, hmm, html_text, language_id, quality_classifier, quality_rules, url_filter
 from shoplens.session import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -85,3 +85,12 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     pages = html_text.extract(_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def score_document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a language model learned from nine documents in ten."""
+    documents = _table(spark, folder, "documents")
+    training = documents.where(_remainder(10) != 0)
+    vocabulary = hmm.count_words(training)
+    scored = hmm.score(documents, vocabulary, hmm.train(training, vocabulary))
+    return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), *scored.columns[1:])
