@@ -21,7 +21,7 @@ from shoplens.llm.samples import bounded_sample
 from shoplens.llm.words import Texts, ngrams, text_of, text_slices
 
 BUCKETS = 1 << 18
-TRAIN_ROWS = 16_384
+TRAIN_ROWS = 8_000
 EPOCHS = 4
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 0.0, 0.0
 THRESHOLD = 0.3
