@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, hmm, html_text, language_id, quality_classifier, quality_rules, url_filter
+from shoplens.llm import bpe, hmm, html_text, language_id, near_dedup, quality_classifier, quality_rules, url_filter
 from shoplens.session import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -94,3 +94,8 @@ def score_document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = hmm.count_words(training)
     scored = hmm.score(documents, vocabulary, hmm.train(training, vocabulary))
     return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), *scored.columns[1:])
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingles overlap by 80 % or more; the first of each is kept."""
+    return near_dedup.find_groups(_table(spark, folder, "documents"), size=4)
