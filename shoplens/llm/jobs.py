@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, hmm, html_text, language_id, near_dedup, quality_classifier, quality_rules, url_filter
+from shoplens.llm import bpe, fingerprints, hmm, html_text, language_id, near_dedup, quality_classifier, quality_rules, url_filter
 from shoplens.session import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -99,3 +99,29 @@ def score_document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 80 % or more; the first of each is kept."""
     return near_dedup.find_groups(_table(spark, folder, "documents"), size=4)
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edit of it, whose second half comes from the next document's start."""
+    documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    order = fingerprints.followers()
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
+    near = fingerprints.resemblance
+    sketched = (
+        fingerprints.in_blocks(documents)
+        .withColumns({"n_chars": F.length("text").cast("long"), "next_text": F.coalesce(F.lead("text").over(order), F.lit(""))})
+        .withColumn("edited", edited)
+        .withColumns({"own": fingerprints.sketch(F.col("text")), "changed": fingerprints.sketch(F.col("edited"))})
+        .withColumn("next", F.lead("own").over(order))
+    )
+    return sketched.where("borrowed = 0").select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("own")).alias("fingerprint"),
+        fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
+        near(F.col("own"), F.col("changed")).alias("near_edited"),
+        near(F.col("own"), F.col("next")).alias("near_next"),
+        fingerprints.containment(F.col("own"), F.col("changed")).alias("contained_in_edited"),
+    )
