@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, fingerprints, hmm, html_text, language_id, near_dedup, quality_classifier, quality_rules, url_filter
+from shoplens.llm import bpe, fingerprints, hmm, html_text, language_id, mixing, near_dedup, quality_classifier, quality_rules, url_filter
 from shoplens.session import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -34,14 +34,14 @@ def _remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
-def _tokens(spark: SparkSession) -> list[bytes]:
+def default_tokens(spark: SparkSession) -> list[bytes]:
     """The vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
     return bpe.load_ranks(spark, f"file://{os.path.join(os.environ['TOKENIZER_DIR'], RANK_FILE)}")
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text decoded from them."""
-    tokens = _tokens(spark)
+    tokens = default_tokens(spark)
     encoded = bpe.decode(bpe.encode(_table(spark, folder, "documents"), tokens), tokens)
     return encoded.select(
         "doc_id",
@@ -61,16 +61,18 @@ def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document; documents labelled good are the trusted set."""
     documents = _table(spark, folder, "documents")
     trusted = quality_rules.trusted_texts(documents, _table(spark, folder, "labels").where("quality = 1"))
-    return quality_rules.judge(documents, quality_rules.fit(documents, trusted))
+    judged = quality_rules.judge(documents, quality_rules.fit(documents, trusted))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "score")
 
 
 def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from the labels of four documents in five."""
     documents = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").where(_remainder(5) != 0)
-    scored = quality_classifier.score(documents, quality_classifier.fit(documents, labels))
-    good = F.col("score") >= quality_classifier.THRESHOLD
-    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", good.cast("int").alias("predicted"))
+    score = quality_classifier.score_of(documents, quality_classifier.fit(documents, labels))
+    good = (F.col("score") >= quality_classifier.THRESHOLD).cast("int")
+    return documents.select("doc_id", (_remainder(5) == 0).alias("held_out"), score.alias("score")).withColumn("predicted", good)
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,3 +127,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
         near(F.col("own"), F.col("next")).alias("near_next"),
         fingerprints.containment(F.col("own"), F.col("changed")).alias("contained_in_edited"),
     )
+
+
+def mix_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that small languages get more of the tokens."""
+    return mixing.mix(_table(spark, folder, "documents")).select("doc_id", "tokens", "shares", "rate", "copies")

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.samples import bounded_sample
@@ -101,23 +101,19 @@ def fit(
     return train(list(zip(found["buckets"], found["parts"], found["label"], strict=True)))
 
 
-def score(docs: DataFrame, weights: np.ndarray, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``key_col`` and ``score`` (0 to 1, higher: class 1 is likelier) of every row of ``docs``.
+def score_of(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> Column:
+    """A text's score: 0 to 1, higher where class 1 is likelier.
 
     NULL and empty texts have no n-grams; their score is that of the bias alone.
-    Repeated rows get the same score; other columns are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
-    key_type = docs.schema[key_col].dataType.simpleString()
 
-    def dot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = shared.value
-        for batch in batches:
-            for texts in text_slices(batch["text"]):
-                text, buckets, values = features(texts)
-                sums = np.bincount(text, w[buckets] * values, minlength=len(texts)) + w[-1]
-                keys = batch["key"].slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(1 / (1 + np.exp(-sums)))], ["key", "score"])
+    @F.arrow_udf("double")
+    def dot(column: pa.Array) -> pa.Array:
+        w, scores = shared.value, [np.zeros(0)]
+        for texts in text_slices(column):
+            text, buckets, values = features(texts)
+            scores.append(1 / (1 + np.exp(-np.bincount(text, w[buckets] * values, minlength=len(texts)) - w[-1])))
+        return pa.array(np.concatenate(scores))
 
-    rows = docs.select(F.col(key_col).alias("key"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(dot, f"key {key_type}, score double").withColumnRenamed("key", key_col)
+    return dot(F.coalesce(F.col(text_col), F.lit("")))

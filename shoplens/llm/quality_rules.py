@@ -101,41 +101,40 @@ def _repeated_words(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums_by_text(inside[:-1].astype(np.int64), bounds)
 
 
-def judge(docs: DataFrame, rules: Rules, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Counts, score and verdict of every row of ``docs``, next to its ``key_col``.
+def judge(docs: DataFrame, rules: Rules, text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """Add counts, ``base_failed``, ``kept`` and ``score`` to every row of ``docs``.
 
-    ``base_failed`` tells that the text has under 50 words or that over half of
-    them repeat earlier passages. ``kept`` is false for those and for scores
-    below the threshold. A NULL text counts as '': no words, score 0, not kept.
-    Repeated rows are judged alike; columns other than the two are left out.
+    ``base_failed`` tells that the text has under ``min_words`` words or that over
+    half of them repeat earlier passages. ``kept`` is false for those and for
+    scores below the threshold. A NULL text counts as '': no words, score 0.
+    Repeated rows are judged alike; columns with the new names are replaced.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    key_type = docs.schema[key_col].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(rules.ratios)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch["text"]):
-                starts, ends, bounds = texts.spans()
-                words = span_hashes(texts.data, starts, ends)
-                grams, gram_bounds = byte_ngrams(texts, NGRAM_BYTES, BUCKETS)
-                score = sums_by_text(shared.value[grams], gram_bounds) / np.maximum(np.diff(gram_bounds), 1)
-                counts = [
-                    np.diff(bounds),
-                    texts.count(~SEPARATOR[texts.data] & ((texts.data & 0xC0) != 0x80)),
-                    texts.count(_SYMBOL[texts.data]),
-                    _repeated_lines(texts),
-                    _repeated_words(words, bounds),
-                ]
-                keys = batch["key"].slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays([keys, *(pa.array(c.astype(np.int64)) for c in counts), pa.array(score)], ["key", *names, "score"])
-
-    measured = docs.select(F.col(key_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(
-        measure, f"key {key_type}, {', '.join(f'{n} long' for n in names)}, score double"
-    )
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return measured.select(
-        F.col("key").alias(key_col), *names, failed.alias("base_failed"), (~failed & (F.col("score") >= rules.threshold)).alias("kept"), "score"
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: long' for name in names)}, score: double>")
+    def measure(column: pa.Array) -> pa.Array:
+        parts = [[np.zeros(0, np.int64)] * len(names) + [np.zeros(0)]]
+        for texts in text_slices(column):
+            words, bounds = texts.words()
+            grams, gram_bounds = byte_ngrams(texts, NGRAM_BYTES, BUCKETS)
+            parts.append([
+                np.diff(bounds),
+                texts.count(~SEPARATOR[texts.data] & ((texts.data & 0xC0) != 0x80)),
+                texts.count(_SYMBOL[texts.data]),
+                _repeated_lines(texts),
+                _repeated_words(words, bounds),
+                sums_by_text(shared.value[grams], gram_bounds) / np.maximum(np.diff(gram_bounds), 1),
+            ])
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], [*names, "score"])
+
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    return (
+        docs.withColumn("_measured", measure(F.coalesce(F.col(text_col), F.lit(""))))
+        .withColumns({name: F.col(f"_measured.{name}") for name in [*names, "score"]})
+        .drop("_measured")
+        .withColumn("base_failed", failed)
+        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= rules.threshold))
     )
 
 
@@ -153,5 +152,5 @@ def fit(docs: DataFrame, trusted: DataFrame, text_col: str = "text") -> Rules:
     every score is 0 and passes.
     """
     ratios = likelihood_ratios(ngram_counts(trusted, text_col), ngram_counts(docs, text_col))
-    scores = judge(trusted, Rules(ratios, 0.0), text_col, text_col).select("score").toPandas()["score"]
+    scores = judge(trusted, Rules(ratios, 0.0), text_col).select("score").toPandas()["score"]
     return Rules(ratios, float(scores.quantile(TRUSTED_LOSS)) - MARGIN if len(scores) else 0.0)
