@@ -74,8 +74,8 @@ def fit(
     """Learn from about ``rows`` labelled documents at most (all, where there are fewer).
 
     ``class_col`` of ``labels`` is 0 or 1; NULLs are left out. Vectors are made
-    where the texts are; only those of the bounded sample come to the driver,
-    which learns from them in a fixed order. No labelled text gives weights 0.
+    where the texts are; those of the bounded sample meet in one task, which
+    learns from them in a fixed order. No labelled text gives weights 0.
     """
     sample = F.broadcast(bounded_sample(labels, key_col, class_col, rows).select(F.col(key_col).alias("key"), F.col(class_col).alias("label")))
 
@@ -89,16 +89,22 @@ def fit(
                     rows = rows.append_column(name, pa.ListArray.from_arrays(pa.array(ends), part))
                 yield rows
 
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            for label, buckets, parts in zip(*(batch[name] for name in ("label", "buckets", "parts")), strict=True):
+                rows.append((buckets.values.to_numpy(), parts.values.to_numpy(), label.as_py()))
+        yield pa.RecordBatch.from_arrays([pa.array(train(rows))], ["weight"])
+
     key_type = docs.schema[key_col].dataType.simpleString()
-    found = (
+    vectors_of_sample = (
         docs.select(F.col(key_col).alias("key"), F.col(text_col).alias("text"))
         .join(sample, "key")
         .select("key", F.col("label").cast("int"), "text")
         .mapInArrow(vectors, f"key {key_type}, label int, buckets array<int>, parts array<float>")
-        .toPandas()
-        .sort_values("key", kind="stable")
     )
-    return train(list(zip(found["buckets"], found["parts"], found["label"], strict=True)))
+    learned = vectors_of_sample.repartition(1).sortWithinPartitions("key", F.hash("buckets")).mapInArrow(learn, "weight double")
+    return learned.toPandas()["weight"].to_numpy()
 
 
 def score_of(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> Column:
