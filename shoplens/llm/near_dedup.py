@@ -29,7 +29,7 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 SHORT_KEYS = 10  # per collection; the tables are their square
 MINIMA = 2  # in a short key
-HUBS = (1, 2, 4)  # per bucket, by round
+HUBS = 4  # per bucket with several groups
 
 
 def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,16 +113,16 @@ def shared_buckets(sets: DataFrame) -> DataFrame:
 
 
 def hub_pairs(buckets: DataFrame, hubs: int, rank: Column) -> DataFrame:
-    """Distinct pairs (``hub``, ``doc``) of different groups that share a bucket.
+    """Distinct pairs (``hub``, ``doc``) of different groups that share a bucket, with the hub's highest ``rank``.
 
-    A bucket has a hub in each of ``hubs`` random parts: the member with the
-    highest ``rank``. Maxima are taken before rows move, and members join their
-    hubs by bucket, so a crowded bucket is spread over tasks.
+    A bucket has a hub in each of ``hubs`` random parts: the member that ranks
+    highest. Maxima are taken before rows move, and members join their hubs by
+    bucket, so a crowded bucket is spread over tasks.
     """
     part = F.pmod(F.xxhash64("doc"), F.lit(hubs))
-    chosen = buckets.groupBy("bucket", part).agg(F.max_by(F.struct("doc", "group"), F.struct(rank, "doc")).alias("hub"))
+    chosen = buckets.groupBy("bucket", part).agg(F.max(F.struct(rank.alias("rank"), "doc", "group")).alias("hub"))
     joined = buckets.join(chosen.select("bucket", "hub"), "bucket").where("group <> hub.group")
-    return joined.select(F.col("hub.doc").alias("hub"), "doc").distinct()
+    return joined.groupBy(F.col("hub.doc").alias("hub"), "doc").agg(F.max("hub.rank").alias("rank"))
 
 
 def full_sets(docs: DataFrame, some: DataFrame, key_col: str, text_col: str, size: int) -> DataFrame:
@@ -144,7 +144,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     hubs = sets.select(F.col("doc").alias("hub"), F.col("shingles").alias("hub_shingles"))
     both = pairs.join(sets, "doc").join(hubs, "hub")
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
-    return both.where(100 * common >= percent * (F.size("shingles") + F.size("hub_shingles") - common)).select("hub", "doc")
+    return both.where(100 * common >= percent * (F.size("shingles") + F.size("hub_shingles") - common)).select("hub", "doc", "rank")
 
 
 def find_groups(
@@ -165,18 +165,16 @@ def find_groups(
     sets = saved(sets, "sets")
     shared = saved(shared_buckets(sets), "buckets")
     full = saved(full_sets(docs, shared.select("doc").distinct(), key_col, text_col, size), "shingles")
-    # The most connected members first; then others, each bucket its own.
+    # First the most connected members are hubs. A document then belongs with the highest of those it is linked to.
     buckets = shared.join(shared.groupBy("doc").agg(F.sum("n").alias("weight")), "doc").withColumn("group", F.col("doc"))
-    links, rank = None, F.col("weight")
-    for turn, hubs in enumerate(HUBS):
-        pairs = saved(hub_pairs(buckets, hubs, rank), "pairs")
-        found = confirm(pairs, full, percent).select(F.col("hub").alias("a"), F.col("doc").alias("b"))
-        groups = connected_components(found if links is None else links.union(found))
-        links, rank = groups.select(F.col("node").alias("a"), F.col("component").alias("b")), F.xxhash64("doc", "bucket", F.lit(turn))
-        if turn + 1 < len(HUBS):
-            grouped = shared.join(groups, F.col("doc") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc"))
-            mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-            buckets = saved(grouped.join(mixed, "bucket").select("bucket", "doc", "group"), "buckets")
+    first = saved(confirm(hub_pairs(buckets, 1, F.col("weight")), full, percent), "links")
+    leaders = first.groupBy("doc").agg(F.max(F.struct("rank", "hub"))["hub"].alias("leader"))
+    grouped = shared.join(leaders, "doc", "left").select("bucket", "doc", F.coalesce("leader", "doc").alias("group"))
+    # Where a bucket still holds several groups, each bucket has hubs of its own.
+    mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    buckets = grouped.join(mixed.select("bucket"), "bucket")
+    second = confirm(hub_pairs(buckets, HUBS, F.xxhash64("doc", "bucket")), full, percent)
+    groups = saved(connected_components(first.union(second).select(F.col("hub").alias("a"), F.col("doc").alias("b"))), "groups")
     grouped = sets.join(groups, F.col("doc") == F.col("node"), "left")
     by_set = grouped.select("set_a", "set_b", F.coalesce("component", "doc").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc")).otherwise(F.col("doc"))
