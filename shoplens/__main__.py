@@ -7,6 +7,7 @@ result is written as Parquet (or CSV with ``--format csv``), replacing PATH.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from shoplens.plans.catalog import all_jobs
@@ -20,6 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(registry), metavar="job", help="job name, see --list")
     parser.add_argument("folder", help="lake folder holding <table>.parquet per table")
     parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("--root", help="folder for what the job itself writes, such as a published lake or a stream's progress")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--rows", type=int, default=50, help="rows to print without --out")
     if argv is None:
@@ -29,7 +31,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     args = parser.parse_args(argv)
     spark = build_session()
-    result = registry[args.job](spark, args.folder)
+    job = registry[args.job]
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} writes nothing that --root could place")
+    result = job(spark, args.folder, root=args.root) if args.root else job(spark, args.folder)
     if args.out:
         (write_csv if args.format == "csv" else write_parquet)(result, args.out)
     else:

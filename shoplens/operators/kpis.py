@@ -51,29 +51,33 @@ def executive_kpis_joined(events: DataFrame, orders: DataFrame) -> DataFrame:
     2 decimals. Orders whose session has no events are not counted. Empty
     events give (0, 0, 0, NULL, NULL).
     """
+    # One pass over the events: rows per user and per session.
+    ids = F.array(
+        F.struct(F.lit("u").alias("kind"), F.col("user_id").alias("id")),
+        F.struct(F.lit("s").alias("kind"), F.col("session_id").alias("id")),
+    )
+    seen = (
+        events.groupBy("user_id", "session_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.inline(ids), "n")
+        .where("id is not null")
+        .groupBy("kind", "id")
+        .agg(F.sum("n").alias("event_rows"))
+    )
+    # Copies of an order share its session, so orders can be counted per session.
     per_session = (
-        events.where(F.col("session_id").isNotNull())
+        orders.where(F.col("session_id").isNotNull())
+        .groupBy("session_id", "order_id")
+        .agg(F.sum(money("revenue")).alias("amount"))
         .groupBy("session_id")
-        .agg(F.count(F.lit(1)).alias("event_rows"))
+        .agg(F.count("order_id").alias("orders"), F.sum("amount").alias("amount"))
     )
-    matched = orders.where(F.col("session_id").isNotNull()).join(per_session, "session_id")
-    # Distinct ids are reduced per kind first (the session rows above double as
-    # the distinct sessions), so the final aggregate counts plain rows.
-    parts = {
-        "u": _distinct_ids(events, "user_id"),
-        "s": per_session.select("session_id"),
-        "o": matched.select(
-            "order_id", (money("revenue") * F.col("event_rows")).alias("weighted_revenue")
-        ),
-    }
-    row = single_row(
-        parts,
-        _cards(
-            F.count(of_kind("u", "user_id")),
-            F.count(of_kind("s", "session_id")),
-            F.count_distinct(of_kind("o", "order_id")),
-            F.round(F.sum(of_kind("o", "weighted_revenue")), 2).cast("double"),
-        ),
+    matched = seen.join(per_session, (F.col("kind") == "s") & (F.col("id") == F.col("session_id")), "left")
+    row = matched.agg(
+        F.count_if(F.col("kind") == "u").alias("users"),
+        F.count_if(F.col("kind") == "s").alias("sessions"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.round(F.sum(F.col("amount") * F.col("event_rows")), 2).cast("double").alias("revenue_usd"),
     )
     return _with_rate(row)
 

@@ -1,5 +1,10 @@
 """Gapless positions within groups, computed without funnelling a group into one task.
 
+``number_by_time`` is for rows in time order: each group is cut into slices of
+time, and a row's position is the size of the earlier slices plus its place in
+its own. ``number_within`` takes any order, or no groups at all, at the price of
+a written copy of the rows.
+
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task,
 so a single hot key (a monitoring account, a runaway session) serialises the
 whole job. Here the rows are instead range-partitioned on the full sort key, so
@@ -94,3 +99,35 @@ def number_within(
     return tagged.join(runs, cond, "inner").select(
         *columns, position.alias(name), *([min_name] if group_min else [])
     )
+
+
+def number_by_time(
+    df: DataFrame,
+    key: str,
+    time: str,
+    order: Sequence[Column],
+    name: str,
+    start: int = 0,
+    slice_seconds: int = 3600,
+    group_min: str | None = None,
+) -> DataFrame:
+    """Add ``name``: position of each row inside its non-NULL ``key`` in time order, NULL times last.
+
+    ``order`` must begin with ``time``. Rows of a key are numbered per slice of
+    ``slice_seconds``, so a key with very many rows is spread over tasks, and the
+    sizes of its earlier slices are added from a table with one row per key and
+    slice. ``group_min`` names an added column with the key's least ``time``.
+    """
+    after_all = F.lit((1 << 62)).cast("long")
+    sliced = df.where(F.col(key).isNotNull()).withColumn(
+        "_slice", F.coalesce(F.floor(F.unix_seconds(time) / slice_seconds), after_all)
+    )
+    whole = Window.partitionBy(key)
+    earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_n"), F.min(time).alias("_least"))
+    sizes = sizes.select(
+        key, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.min("_least").over(whole).alias("_least")
+    )
+    position = F.col("_before") + F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order)) - 1 + start
+    numbered = sliced.join(sizes, [key, "_slice"]).withColumn(name, position)
+    return numbered.select(*df.columns, name, *([F.col("_least").alias(group_min)] if group_min else []))

@@ -1,7 +1,7 @@
 """Purchase propensity: score sessions by their chance of ending in a purchase.
 
-Features come only from a session's first ``k`` events in time order (by the
-skew-safe numbering of ``shoplens.operators.numbering``): how many of them are page views,
+Features come only from a session's first ``k`` events in time order, purchases
+left out: how many of them are page views,
 product views, cart adds and checkouts, how many distinct products they touch,
 how long they span, the hour the session starts, and its entry device, market
 and traffic source. Purchase events themselves are never used as features. The
@@ -20,11 +20,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import funnel_rank, step_flag
-from shoplens.operators.numbering import number_within
 
 EARLY_STEPS = ("page_view", "product_view", "add_to_cart", "checkout")
 CATEGORIES = ("device", "country", "traffic_source")
@@ -34,9 +33,12 @@ NUMERIC = tuple(f"n_{s}" for s in EARLY_STEPS) + ("n_products", "span_sec", "sta
 def session_features(events: DataFrame, k: int = 3, holdout_share: float = 0.2) -> DataFrame:
     """One row per non-NULL session: early-event features, label and split."""
     with_ids = events.where(F.col("session_id").isNotNull())
-    rows = with_ids.select("session_id", "event_id", "event_ts", "event_type", "product_id", *CATEGORIES)
+    # Purchases go first: how many early rows are left must not tell that there was one.
+    is_purchase = F.coalesce(F.col("event_type") == F.lit("purchase"), F.lit(False))
+    rows = with_ids.where(~is_purchase).select("session_id", "event_id", "event_ts", "event_type", "product_id", *CATEGORIES)
     order = [F.asc_nulls_last("event_ts"), funnel_rank("event_type").asc(), F.asc_nulls_last("event_id")]
-    first_rows = number_within(rows, ["session_id"], order, "seq_no", start=1).where(F.col("seq_no") <= k)
+    # Spark applies such a limit before the shuffle too, so few rows of a session move.
+    first_rows = rows.withColumn("seq_no", F.row_number().over(Window.partitionBy("session_id").orderBy(*order))).where(F.col("seq_no") <= k)
     entry = F.min(F.struct("seq_no", *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORIES]))
     feats = first_rows.groupBy("session_id").agg(
         *[F.sum(step_flag(s)).cast("double").alias(f"n_{s}") for s in EARLY_STEPS],
@@ -51,11 +53,12 @@ def session_features(events: DataFrame, k: int = 3, holdout_share: float = 0.2)
     labels = with_ids.groupBy("session_id").agg(F.max(step_flag("purchase")).cast("double").alias("label"))
     bucket = F.pmod(F.xxhash64("session_id"), F.lit(10_000)) / F.lit(10_000.0)
     return (
-        feats.join(labels, "session_id")
+        labels.join(feats, "session_id", "left")
+        .fillna(0.0, list(NUMERIC))
         .select(
             "session_id",
             *NUMERIC,
-            *[F.col(f"entry.{c}").alias(c) for c in CATEGORIES],
+            *[F.coalesce(F.col(f"entry.{c}"), F.lit("unknown")).alias(c) for c in CATEGORIES],
             "label",
             F.when(bucket < holdout_share, "test").otherwise("train").alias("split"),
         )
@@ -89,7 +92,8 @@ def purchase_propensity(events: DataFrame, k: int = 3) -> DataFrame:
     """Train on most sessions and score every session by its early events."""
     features = session_features(events, k).persist()
     model = fit_propensity(features)
-    return score_sessions(model, features)
+    features.unpersist()
+    return score_sessions(model, session_features(events, k))
 
 
 def holdout_auc(scores: DataFrame) -> float:

@@ -53,15 +53,17 @@ def event_quality_report(events: DataFrame, exact: bool = True, rsd: float = 0.0
             F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), "n"
         )
         per_value = counted if per_value is None else per_value.unionByName(counted)
-    return (
+    named = events.sparkSession.createDataFrame([(c,) for c in EVENT_COLUMNS], "column_name string")
+    profile = (
         per_value.groupBy("column_name")
         .agg(
             F.sum("n").cast("long").alias("rows"),
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
             F.count("value").alias("distinct_values"),
         )
-        .orderBy("column_name")
     )
+    # An empty table has its columns too.
+    return named.join(profile, "column_name", "left").fillna(0).orderBy("column_name")
 
 
 def duplicate_event_rows(events: DataFrame) -> DataFrame:

@@ -22,32 +22,22 @@ def weekly_cohorts(activity: DataFrame, max_week_no: int = 2) -> DataFrame:
     0..``max_week_no`` whose week is not after the latest week in the data:
     cohort_size, active_users (0 if none) and retention_rate.
     """
-    pairs = activity.select("user_id", "week").distinct()
-    cohorts = pairs.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    latest = pairs.select(F.max("week")).scalar()
-
-    active = (
-        pairs.join(cohorts, "user_id")
-        .withColumn("week_no", (F.datediff("week", "cohort_week") / 7).cast("int"))
-        .where(F.col("week_no") <= max_week_no)
-        .groupBy("cohort_week", "week_no")
-        .agg(F.count(F.lit(1)).alias("active_users"))
-    )
-    grid = (
-        cohorts.groupBy("cohort_week")
-        .agg(F.count(F.lit(1)).alias("cohort_size"))
-        .withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(max_week_no))))
-        .where(F.date_add("cohort_week", F.col("week_no") * 7) <= latest)
+    first_week = F.min("week").over(Window.partitionBy("user_id"))
+    week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
+    # One row per cohort: the rest works on as many rows as there are weeks.
+    cohorts = (
+        activity.select("user_id", "week")
+        .distinct()
+        .withColumn("cohort_week", first_week)
+        .groupBy("cohort_week")
+        .agg(F.max("week").alias("last"), *[F.count_if(week_no == n).alias(f"active_{n}") for n in range(max_week_no + 1)])
+        .withColumn("latest", F.max("last").over(Window.partitionBy()))
     )
+    grid = F.array(*[F.struct(F.lit(n).alias("week_no"), F.col(f"active_{n}").alias("active_users")) for n in range(max_week_no + 1)])
     return (
-        grid.join(active, ["cohort_week", "week_no"], "left")
-        .select(
-            "cohort_week",
-            F.col("week_no").cast("int"),
-            "cohort_size",
-            F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users"),
-        )
-        .withColumn("retention_rate", ratio("active_users", "cohort_size"))
+        cohorts.select("cohort_week", "latest", F.col("active_0").alias("cohort_size"), F.inline(grid))
+        .where(F.date_add("cohort_week", F.col("week_no") * 7) <= F.col("latest"))
+        .select("cohort_week", "week_no", "cohort_size", "active_users", ratio("active_users", "cohort_size").alias("retention_rate"))
         .orderBy("cohort_week", "week_no")
     )
 

@@ -53,7 +53,7 @@ def average_order_value_daily(orders: DataFrame) -> DataFrame:
         .select(
             "order_date",
             "orders",
-            round_half_away("cents", "priced", 2).alias("avg_order_value"),
+            (round_half_away("cents", "priced", 0) / 100).alias("avg_order_value"),
             round_half_away("units", "counted", 4).alias("avg_units"),
         )
         .orderBy(F.asc_nulls_last("order_date"))
@@ -135,7 +135,7 @@ WITH d AS (SELECT DISTINCT order_id, order_date, revenue, quantity FROM shop_ord
                   count(revenue) AS priced, sum(quantity) AS units, count(quantity) AS counted
            FROM d GROUP BY 1)
 SELECT order_date, orders,
-       CASE WHEN priced = 0 THEN NULL ELSE ((200 * cents + priced) // (2 * priced)) / 100.0 END AS avg_order_value,
+       CASE WHEN priced = 0 THEN NULL ELSE ((2 * cents + priced) // (2 * priced)) / 100.0 END AS avg_order_value,
        CASE WHEN counted = 0 THEN NULL ELSE ((20000 * units + counted) // (2 * counted)) / 10000.0 END AS avg_units
 FROM g ORDER BY order_date NULLS LAST
 """

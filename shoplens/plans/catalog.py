@@ -19,7 +19,7 @@ def all_jobs() -> dict[str, Job]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params == ["spark", "folder"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "folder"] and all(p.default is not p.empty for p in params[2:]):
                 found[name] = fn
     return found

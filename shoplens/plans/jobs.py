@@ -40,10 +40,8 @@ def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.kpi_cards(_ev(spark, folder), _od(spark, folder))
 
 
-def kpi_cards_last_30_days(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.kpi_cards_last_30_days(
-        _ev(spark, folder), _od(spark, folder), KPI_WINDOW_END, KPI_WINDOW_DAYS
-    )
+def kpi_cards_last_30_days(spark: SparkSession, folder: str, as_of: dt.datetime = KPI_WINDOW_END) -> DataFrame:
+    return kpis.kpi_cards_last_30_days(_ev(spark, folder), _od(spark, folder), as_of, KPI_WINDOW_DAYS)
 
 
 def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:

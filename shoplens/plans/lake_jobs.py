@@ -1,8 +1,8 @@
 """Jobs that load, publish, declare and export lake tables.
 
 Like the report jobs, each has the signature ``job(spark, folder)``. Jobs that
-write take their output location from the session's shared folder
-(``spark.checkpoint.dir``), one fresh sub-folder per run.
+write take the folder to write to as ``root``; without it they use a fresh
+sub-folder of the session's shared folder (``spark.checkpoint.dir``) per run.
 """
 
 from __future__ import annotations
@@ -26,14 +26,14 @@ def load_orders_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_orders_parquet(spark, table_path(folder, tables.ORDERS))
 
 
-def load_events_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Good event records of the landing CSV lines, typed."""
-    return landing.load_events_csv(tables.csv_lines(spark, folder))
+def load_events_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Good event records of the landing CSV lines, typed; bad lines and counts per file are written beside them."""
+    return landing.land_kind(tables.csv_lines(spark, folder), root or work_path(spark, "landing"), "events")
 
 
-def load_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Good order records of the landing CSV lines, typed."""
-    return landing.load_orders_csv(tables.csv_lines(spark, folder))
+def load_orders_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Good order records of the landing CSV lines, typed; bad lines and counts per file are written beside them."""
+    return landing.land_kind(tables.csv_lines(spark, folder), root or work_path(spark, "landing"), "orders")
 
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,23 +41,30 @@ def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_file_audit(tables.csv_lines(spark, folder))
 
 
-def publish_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the folder's events and orders to a fresh lake root; report rows written."""
-    root = work_path(spark, "lake")
+def publish_lake(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the folder's events and orders to the lake at ``root``; report rows written."""
+    root = root or work_path(spark, "lake")
     return lake.publish_lake(tables.events(spark, folder), tables.orders(spark, folder), root)
 
 
-def register_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the folder's tables, then declare them as external Parquet tables by name."""
-    root = work_path(spark, "lake")
-    lake.publish_lake(tables.events(spark, folder), tables.orders(spark, folder), root)
-    return lake.register_tables(spark, f"{root}/{lake.DEFAULT_PREFIX}/parquet", "parquet")
+def _lake_of(spark: SparkSession, folder: str, published: str | None) -> str:
+    """The folder of a published lake's Parquet tables; without one, the tables are published first, as Parquet only."""
+    root = published or work_path(spark, "lake")
+    if published is None:
+        for name, table in (("events", tables.events(spark, folder)), ("orders", tables.orders(spark, folder))):
+            lake.write_parquet(table, lake.table_folder(root, "parquet", name))
+    return f"{root}/{lake.DEFAULT_PREFIX}/parquet"
 
 
-def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:
+def register_tables(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
+    """Declare the tables of the lake at ``published`` by name; without one, publish the folder's first."""
+    return lake.register_tables(spark, _lake_of(spark, folder, published), "parquet")
+
+
+def export_result_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Export the daily revenue report as one CSV file and read it back."""
     result = reports.daily_revenue(tables.orders(spark, folder))
-    return lake.export_result(result, f"{work_path(spark, 'exports')}/daily_revenue.csv", ["order_date"])
+    return lake.export_result(result, f"{root or work_path(spark, 'exports')}/daily_revenue.csv", ["order_date"])
 
 
 def _exported(report: str, df: DataFrame, path: str, key: list[str], label: str) -> DataFrame:
@@ -90,11 +97,9 @@ def run_sql_reports_over(spark: SparkSession, lake_root: str, results: str) -> D
     return _run_exports(sheets, results, "report")
 
 
-def run_sql_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole SQL analysis job: publish, register, run the five reports and export each."""
-    root = work_path(spark, "sql-reports")
-    lake.publish_lake(tables.events(spark, folder), tables.orders(spark, folder), root)
-    return run_sql_reports_over(spark, f"{root}/{lake.DEFAULT_PREFIX}/parquet", f"{root}/results")
+def run_sql_reports(spark: SparkSession, folder: str, root: str | None = None, published: str | None = None) -> DataFrame:
+    """Whole SQL analysis job: register the lake's tables, run the five reports and export each to ``root``."""
+    return run_sql_reports_over(spark, _lake_of(spark, folder, published), root or work_path(spark, "sql-reports"))
 
 
 def refresh_dashboard_from(events: DataFrame, orders: DataFrame, out: str) -> DataFrame:
@@ -109,9 +114,9 @@ def refresh_dashboard_from(events: DataFrame, orders: DataFrame, out: str) -> Da
     return _run_exports(sheets, out, "sheet")
 
 
-def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole dashboard job over a lake folder, exporting to a fresh folder."""
-    out = work_path(spark, "dashboard")
+def refresh_dashboard(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Whole dashboard job over a lake folder, exporting to ``root``."""
+    out = root or work_path(spark, "dashboard")
     return refresh_dashboard_from(tables.events(spark, folder), tables.orders(spark, folder), out)
 
 

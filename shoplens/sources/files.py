@@ -6,10 +6,12 @@ each reader only lists the files of its own format (``pathGlobFilter``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.csvtext import parse_date
 from shoplens.schemas import EVENTS_SCHEMA, ORDERS_SCHEMA, as_text_schema
 from shoplens.session import use_utc
 
@@ -38,8 +40,10 @@ def _stored_date_as_timestamp(spark: SparkSession, path: str, schema: T.StructTy
     """Date columns that the files store as timestamps (read from the file footers)."""
     try:
         stored = spark.read.option("pathGlobFilter", "*.parquet").parquet(path).schema
-    except Exception:  # an empty folder has no footer to read
-        return []
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # an empty folder has no footer to read
+            return []
+        raise
     kinds = {f.name: f.dataType for f in stored.fields}
     return [
         name
@@ -93,16 +97,25 @@ def normalize_types(df: DataFrame, schema: T.StructType) -> DataFrame:
 
     Timestamps may carry a space or 'T', a fraction and an offset, and are
     converted to UTC; dates may be written with a midnight time. Text that
-    does not parse becomes NULL. An empty table keeps the full schema.
+    does not parse stops the job with its column and value: files that may hold
+    such text go through ``shoplens.sources.landing``, which sets bad lines
+    aside. An empty table keeps the full schema.
     """
+
+    def strict(text: Column, value: Column, name: str) -> Column:
+        message = F.concat(F.lit(f"{name} can't be read from '"), text, F.lit("'"))
+        return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value).alias(name)
+
     use_utc(spark=df.sparkSession)
     out = []
     for field in schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, T.DateType):
-            out.append(c.substr(1, 10).try_cast("date").alias(field.name))
+            out.append(strict(c, parse_date(c)[0], field.name))
+        elif isinstance(field.dataType, T.StringType):
+            out.append(c)
         else:
-            out.append(c.try_cast(field.dataType).alias(field.name))
+            out.append(strict(c, c.try_cast(field.dataType), field.name))
     return df.select(*out)
 
 

@@ -175,9 +175,11 @@ def register_tables(
 def _plain(column: Column, data_type: T.DataType) -> Column:
     """Numbers as plain decimal text (no exponent), so any BI tool reads them."""
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        text = F.format_string("%.12f", column)
-        trimmed = F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", "")
-        return F.when(column.isNull(), None).when(F.isnan(column), text).otherwise(trimmed)
+        # The shortest text that reads back as the same number; only beyond 1e22 or below 1e-20 it keeps an exponent.
+        text, size = column.cast("string"), F.abs(column)
+        plain = F.when((size >= 1) & (size < 1e22), text.try_cast("decimal(38,15)")).when(size >= 1e-20, text.try_cast("decimal(38,37)"))
+        trimmed = F.regexp_replace(plain.cast("string"), r"\.?0+$", "")
+        return F.when(text.contains("E") & plain.isNotNull(), trimmed).otherwise(F.regexp_replace(text, r"\.0$", ""))
     return column
 
 

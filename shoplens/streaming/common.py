@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +23,10 @@ def table_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder`` that match ``file_glob``."""
+    """A stream of the Parquet files arriving in ``folder`` that match ``file_glob``.
+
+    ``folder`` may also be a single Parquet file.
+    """
     use_utc(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -49,17 +55,51 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) ->
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batches written to ``path``; no batch yet gives an empty table."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``; the folder appears with the first batch, until then the table is empty."""
     try:
-        return spark.read.schema(full).parquet(path)
-    except Exception as error:  # the folder appears with the first batch
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return spark.createDataFrame([], full)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
         raise
 
 
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, snapshot: str | None = None) -> DataFrame:
+    """All batches written to ``path``, with their ``batch_id``.
+
+    With a ``snapshot`` of ``compact_batches`` only later batches are read beside
+    it: the id is a partition column, so the folders of older ones are skipped.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+    rows = read_if_there(spark, path, full)
+    if snapshot is None:
+        return rows
+    merged = spark.read.schema(full).parquet(snapshot)
+    last = merged.agg(F.max(BATCH)).first()[0]
+    return merged.unionByName(rows if last is None else rows.where(F.col(BATCH) > last))
+
+
+def compact_batches(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    merge: Callable[[DataFrame], DataFrame],
+    snapshot: str,
+    previous: str | None = None,
+) -> None:
+    """Write the merged rows of all batches so far to the new folder ``snapshot``.
+
+    ``previous`` is the snapshot to build on, if any. Readers that pass the
+    snapshot then meet one row per key and the few batches since, however long
+    the stream has run.
+    """
+    rows = read_batches(spark, path, schema, previous)
+    last = rows.agg(F.max(BATCH)).first()[0]
+    merged = merge(rows.where(F.col(BATCH) <= last) if last is not None else rows)
+    merged.select(*schema.names).withColumn(BATCH, F.lit(last).cast("long")).write.mode("errorifexists").parquet(snapshot)
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait until a query started with ``availableNow`` has consumed all its input."""
     query.awaitTermination()

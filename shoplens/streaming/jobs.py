@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions import money, money_sum, ratio
 from shoplens.operators.common import per_session, session_step_flags
 from shoplens.schemas import EVENT_COLUMNS, EVENTS_SCHEMA, FUNNEL_STEPS, ORDER_COLUMNS, ORDERS_SCHEMA, STEP_COUNTS, STEP_FLAGS
-from shoplens.streaming.common import BATCH, read_batches, write_batch
+from shoplens.streaming.common import BATCH, compact_batches, read_batches, read_if_there, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -47,57 +47,51 @@ def start_upsert_orders(orders: DataFrame, table: str, checkpoint: str, trigger:
     return _start(orders.select(*ORDER_COLUMNS).writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
-def curated_orders(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
-    """One row per order id: the row of the latest batch that carried it.
+def _latest_orders(rows: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*ORDER_COLUMNS), F.col(BATCH))
+    return rows.groupBy("order_id").agg(latest.alias("r")).select("r.*")
 
-    With a ``snapshot`` written by ``compact_orders``, only batches after the
-    snapshot's last batch are read (the batch id is a partition column, so the
-    older batch folders are pruned) and merged with the snapshot.
-    """
-    rows = read_batches(spark, table, ORDERS_SCHEMA)
-    if snapshot is not None:
-        full = T.StructType(list(ORDERS_SCHEMA.fields) + [T.StructField(BATCH, T.LongType())])
-        base = spark.read.schema(full).parquet(snapshot)
-        rows = base.unionByName(rows.where(F.col(BATCH) > base.select(F.max(BATCH)).scalar()))
-    latest = F.max_by(F.struct(*ORDER_COLUMNS, BATCH), F.col(BATCH))
-    merged = rows.groupBy("order_id").agg(latest.alias("r")).select("r.*")
-    return merged.drop(BATCH)
+
+def curated_orders(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+    """One row per order id: the row of the latest batch that carried it."""
+    return _latest_orders(read_batches(spark, table, ORDERS_SCHEMA, snapshot))
 
 
 def compact_orders(spark: SparkSession, table: str, snapshot: str, previous: str | None = None) -> None:
-    """Write the merged curated table (with each row's batch id) to a new ``snapshot`` folder.
+    """Write a snapshot of the curated orders for ``curated_orders``."""
+    compact_batches(spark, table, ORDERS_SCHEMA, _latest_orders, snapshot, previous)
+
+
+# Event counts: each batch adds its counts, which are summed on read. Nothing is too late to count.
+_EVENT_COUNTS = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("events", T.LongType()),
+])
 
-    Readers then pass ``snapshot`` to ``curated_orders`` and skip the batches it
-    covers. ``previous`` is the snapshot to build on, if any.
-    """
-    rows = read_batches(spark, table, ORDERS_SCHEMA)
-    if previous is not None:
-        full = T.StructType(list(ORDERS_SCHEMA.fields) + [T.StructField(BATCH, T.LongType())])
-        base = spark.read.schema(full).parquet(previous)
-        rows = base.unionByName(rows.where(F.col(BATCH) > base.select(F.max(BATCH)).scalar()))
-    latest = F.max_by(F.struct(*ORDER_COLUMNS, BATCH), F.col(BATCH))
-    merged = rows.groupBy("order_id").agg(latest.alias("r")).select("r.*")
-    merged.write.mode("errorifexists").parquet(snapshot)
 
+def start_event_counts(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write, per micro-batch, its event rows per hour of event time (NULL without one) and type."""
 
-# Event funnel: bounded state (one counter per event type value), complete output.
-def start_event_funnel(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep running event counts per event type; each batch rewrites the small result table."""
-    counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "event_ts").alias("window_start")
+        write_batch(batch.groupBy(hour, "event_type").agg(F.count(F.lit(1)).alias("events")), table, batch_id)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    return _start(events.writeStream.foreachBatch(count), checkpoint, trigger)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 
+def _summed_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "event_type").agg(F.sum("events").alias("events"))
 
-def event_funnel_result(spark: SparkSession, table: str) -> DataFrame:
+
+def compact_event_counts(spark: SparkSession, table: str, snapshot: str, previous: str | None = None) -> None:
+    """Write a snapshot of the event counts for the two reports on them."""
+    compact_batches(spark, table, _EVENT_COUNTS, _summed_counts, snapshot, previous)
+
+
+def event_funnel_result(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
     """The four key steps with their running event counts (0 for a step never seen)."""
-    schema = T.StructType([T.StructField("event_type", T.StringType()), T.StructField("events", T.LongType())])
-    try:
-        counts = spark.read.schema(schema).parquet(table)
-    except Exception:
-        counts = spark.createDataFrame([], schema)
+    counts = read_batches(spark, table, _EVENT_COUNTS, snapshot)
     totals = counts.agg(
         *[F.coalesce(F.sum(F.when(F.col("event_type") == s, F.col("events"))), F.lit(0)).alias(f"n{i}")
           for i, s in enumerate(FUNNEL_STEPS, 1)]
@@ -110,38 +104,10 @@ def event_funnel_result(spark: SparkSession, table: str) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
-# Hourly counts: windowed aggregation behind a watermark, so old windows leave the state.
-def start_hourly_event_counts(
-    events: DataFrame, table: str, checkpoint: str, lateness: str = "7 days", trigger: dict | None = None
-) -> StreamingQuery:
-    """Count events per one-hour window of event time and type, accepting rows up to ``lateness`` late."""
-    counts = (
-        events.where(F.col("event_ts").isNotNull())
-        .withWatermark("event_ts", lateness)
-        .groupBy(F.window("event_ts", "1 hour"), "event_type")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.col("window.start").alias("window_start"), "event_type", "events")
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-
-    return _start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
-
-
-def hourly_event_counts_result(spark: SparkSession, table: str) -> DataFrame:
-    """Latest count per (window_start, event_type)."""
-    schema = T.StructType([
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("events", T.LongType()),
-    ])
-    rows = read_batches(spark, table, schema)
-    return (
-        rows.groupBy("window_start", "event_type")
-        .agg(F.max_by("events", BATCH).alias("events"))
-        .orderBy("window_start", F.asc_nulls_last("event_type"))
-    )
+def hourly_event_counts_result(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+    """Event rows per (window_start, event_type); rows without a time are left out."""
+    counts = _summed_counts(read_batches(spark, table, _EVENT_COUNTS, snapshot))
+    return counts.where(F.col("window_start").isNotNull()).orderBy("window_start", F.asc_nulls_last("event_type"))
 
 
 # Session-keyed reports: per-batch partial aggregates per session, merged on read.
@@ -160,24 +126,32 @@ def start_session_partials(events: DataFrame, table: str, checkpoint: str, trigg
     return _start(events.writeStream.foreachBatch(partial), checkpoint, trigger)
 
 
-def merged_sessions(spark: SparkSession, table: str) -> DataFrame:
-    """Session device and step flags over all batches (NULL session ids form one session)."""
-    rows = read_batches(spark, table, _SESSION_PARTIAL)
+def _whole_sessions(rows: DataFrame) -> DataFrame:
     return per_session(rows, ["device"], {flag: F.col(flag) for flag in STEP_FLAGS})
 
 
-def session_funnel_result(spark: SparkSession, table: str) -> DataFrame:
+def merged_sessions(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+    """Session device and step flags over all batches (NULL session ids form one session)."""
+    return _whole_sessions(read_batches(spark, table, _SESSION_PARTIAL, snapshot))
+
+
+def compact_sessions(spark: SparkSession, table: str, snapshot: str, previous: str | None = None) -> None:
+    """Write a snapshot with one row per session for the two reports on them."""
+    compact_batches(spark, table, _SESSION_PARTIAL, _whole_sessions, snapshot, previous)
+
+
+def session_funnel_result(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
     """The session funnel over everything the stream has delivered."""
-    sessions = merged_sessions(spark, table)
+    sessions = merged_sessions(spark, table, snapshot)
     return sessions.agg(
         F.count(F.lit(1)).alias("sessions_total"),
         *[F.sum(flag).cast("long").alias(count) for flag, count in zip(STEP_FLAGS, STEP_COUNTS)],
     )
 
 
-def conversion_by_device_result(spark: SparkSession, table: str) -> DataFrame:
+def conversion_by_device_result(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
     """Session conversion per session device over everything the stream has delivered."""
-    sessions = merged_sessions(spark, table)
+    sessions = merged_sessions(spark, table, snapshot)
     return (
         sessions.groupBy("device")
         .agg(F.count(F.lit(1)).alias("sessions"), F.sum("did_purchase").cast("long").alias("purchases"))
@@ -214,7 +188,10 @@ def start_daily_revenue(
         keys = batch.where(F.col("order_id").isNotNull()).select("order_id", "revenue", "order_date").dropDuplicates(["order_id"])
         write_batch(keys, keys_table, batch_id, "order_date")
         touched = keys.select("order_date").distinct()
-        known = read_batches(spark, keys_table, _ORDER_KEYS).join(touched, "order_date", "left_semi")
+        # As literals, the batch's first and last date let Spark skip the folders of all others.
+        low, high = touched.agg(F.min("order_date"), F.max("order_date")).first()
+        near = F.col("order_date").isNull() if low is None else F.col("order_date").isNull() | F.col("order_date").between(low, high)
+        known = read_batches(spark, keys_table, _ORDER_KEYS).where(near).join(touched, "order_date", "left_semi")
         totals = (
             known.dropDuplicates(["order_id"])
             .groupBy("order_date")
@@ -232,10 +209,7 @@ def start_daily_revenue(
 
 def daily_revenue_result(spark: SparkSession, totals_table: str) -> DataFrame:
     """The daily totals table, ascending by date."""
-    try:
-        totals = spark.read.schema(_DAILY).parquet(totals_table)
-    except Exception:
-        totals = spark.createDataFrame([], _DAILY)
+    totals = read_if_there(spark, totals_table, _DAILY)
     return totals.select("order_date", "orders", "revenue_usd").orderBy("order_date")
 
 
@@ -274,9 +248,22 @@ def start_kpi_ids(
     return q1, q2
 
 
-def kpi_cards_result(spark: SparkSession, table: str) -> DataFrame:
+def _distinct_ids(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["kind", "id"])
+
+
+def compact_kpi_ids(spark: SparkSession, table: str, snapshot: str, previous: str | None = None) -> None:
+    """Write a snapshot with each id once for ``kpi_cards_result``."""
+    for part in ("events", "orders"):
+        compact_batches(spark, f"{table}/{part}", _IDS, _distinct_ids, f"{snapshot}/{part}", previous and f"{previous}/{part}")
+
+
+def kpi_cards_result(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
     """KPI cards over everything both streams have delivered, each order counted once."""
-    ids = read_batches(spark, f"{table}/events", _IDS).unionByName(read_batches(spark, f"{table}/orders", _IDS))
+    seen, placed = (
+        read_batches(spark, f"{table}/{part}", _IDS, snapshot and f"{snapshot}/{part}") for part in ("events", "orders")
+    )
+    ids = seen.unionByName(placed)
     orders = ids.where(F.col("kind") == "order").dropDuplicates(["id"])
     people = ids.where(F.col("kind") != "order").select("kind", "id").distinct()
     row = people.unionByName(orders.select("kind", "id", money("revenue").alias("amount")), allowMissingColumns=True).agg(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import kpis, reports
+from shoplens.plans import streaming_jobs
 from shoplens.streaming import jobs as stream
 from shoplens.streaming.common import event_stream, order_stream, run_available, write_batch
 from tests.conftest import sample, same_rows
@@ -72,7 +75,7 @@ def test_running_reports_equal_batch_reports(spark, scratch):
     assert same_rows(stream.conversion_by_device_result(spark, f"{scratch}/sessions").collect(),
                      reports.conversion_by_device(ev).collect(), ordered=True)
 
-    run_available(stream.start_event_funnel(events(), f"{scratch}/funnel", f"{scratch}/cp2"))
+    run_available(stream.start_event_counts(events(), f"{scratch}/funnel", f"{scratch}/cp2"))
     assert same_rows(stream.event_funnel_result(spark, f"{scratch}/funnel").collect(),
                      reports.event_funnel(ev).collect(), ordered=True)
 
@@ -85,13 +88,51 @@ def test_running_reports_equal_batch_reports(spark, scratch):
     want = kpis.daily_kpis(ev.limit(0), od).where("orders > 0").select("day", "orders", "revenue_usd")
     assert same_rows(stream.daily_revenue_result(spark, f"{scratch}/daily").collect(), want.collect(), ordered=True)
 
-    run_available(stream.start_hourly_event_counts(events(), f"{scratch}/hourly", f"{scratch}/cp6"))
-    hourly = stream.hourly_event_counts_result(spark, f"{scratch}/hourly")
+    hourly = stream.hourly_event_counts_result(spark, f"{scratch}/funnel")
     want = (ev.where(F.col("event_ts").isNotNull())
             .groupBy(F.date_trunc("hour", "event_ts").alias("window_start"), "event_type").count())
     assert same_rows(hourly.collect(), want.collect())
 
 
+JOBS = {
+    streaming_jobs.stream_event_funnel: lambda ev, od: reports.event_funnel(ev),
+    streaming_jobs.stream_session_funnel: lambda ev, od: reports.session_funnel(ev),
+    streaming_jobs.stream_kpi_cards: kpis.kpi_cards,
+    streaming_jobs.stream_upsert_orders: lambda ev, od: od.dropDuplicates(["order_id"]),
+}
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_jobs_read_part_files_and_go_on_where_they_stopped(spark, scratch, job):
+    ev, od = tables.events(spark, sample("odd")), tables.orders(spark, sample("odd"))
+    folder, state = f"{scratch}/lake", f"{scratch}/state"
+    some = ev.where("pmod(hash(event_id), 3) = 0")
+    some.repartition(3).write.parquet(f"{folder}/shop_events.parquet")
+    od.repartition(2).write.parquet(f"{folder}/shop_orders.parquet")
+    assert same_rows(job(spark, folder, state).collect(), JOBS[job](some, od).collect())
+    ev.where("pmod(hash(event_id), 3) > 0").write.mode("append").parquet(f"{folder}/shop_events.parquet")
+    assert same_rows(job(spark, folder, state).collect(), JOBS[job](ev, od).collect())
+
+
+def test_very_late_events_count_and_snapshots_change_nothing(spark, scratch):
+    # Made-up events: the last one is a month older than those before it.
+    schema = tables.SCHEMAS[tables.EVENTS]
+    def row(i, ts):
+        return (f"e{i}", ts, ts.date(), "u", f"s{i}", "purchase", None, None, "mobile", None, None)
+    times = [dt.datetime(2026, 3, 30, 5), dt.datetime(2026, 3, 30, 6), dt.datetime(2026, 3, 1, 7)]
+    for i, ts in enumerate(times):
+        spark.createDataFrame([row(i, ts)], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        run_available(stream.start_event_counts(event_stream(spark, f"{scratch}/in"), f"{scratch}/n", f"{scratch}/cp"))
+        run_available(stream.start_session_partials(event_stream(spark, f"{scratch}/in"), f"{scratch}/s", f"{scratch}/cps"))
+        if i == 1:
+            stream.compact_event_counts(spark, f"{scratch}/n", f"{scratch}/snap")
+            stream.compact_sessions(spark, f"{scratch}/s", f"{scratch}/snaps")
+    for snapshot, sessions in ((None, None), (f"{scratch}/snap", f"{scratch}/snaps")):
+        got = stream.hourly_event_counts_result(spark, f"{scratch}/n", snapshot).collect()
+        assert [(r.window_start, r.events) for r in got] == [(ts, 1) for ts in sorted(times)]
+        assert stream.session_funnel_result(spark, f"{scratch}/s", sessions).first().sessions_purchased == 3
+
+
 def test_upsert_replay_is_idempotent(spark, scratch):
     od = tables.orders(spark, sample("odd"))
     os.makedirs(f"{scratch}/in")
