@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import epoch_seconds, utc_date
 from shoplens.operators.common import distinct_orders
 from shoplens.operators.numbering import number_within
-from shoplens.schemas import EVENT_COLUMNS, FUNNEL_STEPS, ORDER_COLUMNS
+from shoplens.schemas import EVENT_COLUMNS, EVENT_TYPES, FUNNEL_STEPS, ORDER_COLUMNS, TRAFFIC_SOURCES
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
@@ -53,6 +53,27 @@ def add_date(df: DataFrame, ts: str, name: str) -> DataFrame:
     return df.withColumn(name, utc_date(ts))
 
 
+def _one_of(column: str, values: tuple[str, ...]) -> Column:
+    """The listed value that the text equals but for outer spaces and letter case, else NULL."""
+    plain = F.lower(F.trim(F.col(column)))
+    return F.when(plain.isin(*values), plain)
+
+
+def clean_events(events: DataFrame) -> DataFrame:
+    """Each event once, with event types, traffic sources and dates repaired; unknown event types are left out."""
+    repaired = events.withColumns({
+        "event_type": _one_of("event_type", EVENT_TYPES),
+        "traffic_source": F.coalesce(_one_of("traffic_source", TRAFFIC_SOURCES), "traffic_source"),
+        "event_date": F.coalesce(utc_date("event_ts"), "event_date"),
+    })
+    return repaired.where(F.col("event_type").isNotNull()).select(*EVENT_COLUMNS).distinct()
+
+
+def unknown_events(events: DataFrame) -> DataFrame:
+    """The rows that ``clean_events`` leaves out, unchanged."""
+    return events.where(_one_of("event_type", EVENT_TYPES).isNull())
+
+
 def filter_steps(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
     """Keep events whose type is exactly one of ``steps`` (a plain IN filter, pushed to the scan)."""
     return events.where(F.col("event_type").isin(list(steps)))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import money, ratio, round_half_away
@@ -173,6 +173,54 @@ def approx_kpi_cards(events: DataFrame, orders: DataFrame, rsd: float = 0.005) -
     return _with_rate(row)
 
 
+def rolling_kpi_cards(events: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
+    """The KPI cards over the ``days`` days before every midnight that ends a day with activity.
+
+    A user active on some days is in the window on every midnight from one after
+    such a day until ``days`` after it or until the next active day takes over.
+    Counting where those spans begin and end, and summing up along the calendar,
+    gives all distinct counts at once without repeating rows per window.
+    """
+    ids = [F.struct(F.lit(kind).alias("kind"), id.alias("id")) for kind, id in (("u", F.col("user_id")), ("s", F.col("session_id")))]
+    marks = F.struct(F.lit("d").alias("kind"), F.lit("").alias("id"))
+    seen = (
+        events.where(F.col("event_ts").isNotNull())
+        .select("user_id", "session_id", F.to_date("event_ts").alias("day"))
+        .distinct()
+        .select("day", F.inline(F.array(*ids, marks)))
+        .where("id is not null")
+        .distinct()
+    )
+    placed = distinct_orders(orders).where(F.col("order_ts").isNotNull())
+    placed = placed.select(F.to_date("order_ts").alias("day"), "order_id", money("revenue").alias("amount"))
+    order_rows = placed.select("day", F.lit("o").alias("kind"), F.col("order_id").alias("id"), "amount")
+    order_days = placed.select("day", F.lit("d").alias("kind"), F.lit("").alias("id")).distinct()
+    rows = seen.union(order_days).distinct().unionByName(order_rows, allowMissingColumns=True)
+
+    following = F.lead("day").over(Window.partitionBy("kind", "id").orderBy("day"))
+    last = F.least(F.date_add("day", days), F.coalesce(following, F.lit(dt.date.max)))
+    ends = F.array(
+        F.struct(F.date_add("day", 1).alias("at"), F.lit(1).alias("n"), (F.col("kind") == "d").alias("active")),
+        F.struct(F.date_add("last", 1).alias("at"), F.lit(-1).alias("n"), F.lit(False).alias("active")),
+    )
+    changes = rows.withColumn("last", last).select("kind", "amount", F.inline(ends))
+    of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0))
+    per_day = changes.groupBy("at").agg(
+        of("u").alias("u"),
+        of("s").alias("s"),
+        of("o").alias("o"),
+        F.coalesce(F.sum(F.col("amount") * F.col("n")), F.lit(0)).alias("amount"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("n")).otherwise(0)).alias("priced"),
+        F.max("active").alias("active"),
+    )
+    calendar = Window.orderBy("at")  # over one row per day
+    total = {name: F.sum(name).over(calendar) for name in ("u", "s", "o", "amount", "priced")}
+    summed = per_day.select("at", "active", *[value.alias(name) for name, value in total.items()]).where("active")
+    revenue = F.when(F.col("priced") > 0, F.col("amount")).cast("double")
+    cards = summed.select(F.col("at").cast("timestamp").alias("as_of"), *_cards(F.col("u"), F.col("s"), F.col("o"), revenue))
+    return _with_rate(cards).orderBy("as_of")
+
+
 def conversion_per_user(events: DataFrame, orders: DataFrame) -> DataFrame:
     """The dashboard's conversion: distinct orders of known users / distinct users.
 
@@ -307,3 +355,17 @@ SELECT j.v::DOUBLE AS joined_revenue, m.v::DOUBLE AS matched_revenue, a.v::DOUBL
        END AS fanout
 FROM j, m, a
 """
+
+ROLLING_KPI_CARDS_SQL = """
+WITH e AS (SELECT * FROM shop_events WHERE event_ts IS NOT NULL),
+     o AS (SELECT DISTINCT order_id, order_ts, revenue FROM shop_orders WHERE order_ts IS NOT NULL),
+     a AS (SELECT DISTINCT date_trunc('day', t) + INTERVAL 1 DAY AS as_of
+           FROM (SELECT event_ts AS t FROM e UNION ALL SELECT order_ts FROM o)),
+     ev AS (SELECT as_of, count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions
+            FROM a LEFT JOIN e ON event_ts < as_of AND event_ts >= as_of - INTERVAL 30 DAY GROUP BY 1),
+     od AS (SELECT as_of, count(order_id) AS orders, sum(revenue::DECIMAL(18,2))::DOUBLE AS revenue_usd
+            FROM a LEFT JOIN o ON order_ts < as_of AND order_ts >= as_of - INTERVAL 30 DAY GROUP BY 1)
+SELECT as_of, users, sessions, orders, revenue_usd,
+       CASE WHEN sessions = 0 THEN NULL ELSE ((20000 * orders + sessions) // (2 * sessions)) / 10000.0 END AS orders_per_session
+FROM ev JOIN od USING (as_of) ORDER BY as_of
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import money, money_sum, monday_week, round_half_away
 from shoplens.operators.common import distinct_orders, left_join_non_null, per_session
+from shoplens.operators.numbering import number_within
 
 
 def weekly_revenue(orders: DataFrame) -> DataFrame:
@@ -60,6 +61,36 @@ def average_order_value_daily(orders: DataFrame) -> DataFrame:
     )
 
 
+def buyer_segments(orders: DataFrame, scores: int = 5) -> DataFrame:
+    """Per buyer: last order, orders and revenue, each scored from 1 to ``scores`` among all buyers.
+
+    A score is one more than the share of buyers with a strictly lower value,
+    cut into ``scores`` equal parts, so equal values score alike. It depends on
+    the values at a few positions of the sorted buyers only, which are looked up
+    by the range-partitioned numbering and compared with as constants.
+    """
+    buyers = (
+        distinct_orders(orders)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.max("order_ts").alias("last_order_ts"),
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum(money("revenue")), F.lit(0)).cast("double").alias("revenue_usd"),
+        )
+    )
+    count = buyers.count()
+    edges = [-(-count * k // scores) for k in range(1, scores)]
+    measures = {"last_order_ts": "recency_score", "orders": "frequency_score", "revenue_usd": "monetary_score"}
+    scored = {}
+    for measure, name in measures.items():
+        numbered = number_within(buyers.select(measure), [], [F.asc_nulls_first(measure)], "n", start=1)
+        found = dict(numbered.where(F.col("n").isin(edges)).select("n", measure).collect())
+        above = [(F.col(measure) > F.lit(found[edge])).cast("int") for edge in edges if found.get(edge) is not None]
+        scored[name] = sum(above, F.lit(1))
+    return buyers.withColumns(scored)
+
+
 def product_daily_sales(orders: DataFrame) -> DataFrame:
     """Orders, units and revenue per (order date, product id); names are not used."""
     return (
@@ -165,3 +196,13 @@ SELECT s.entry_source, count(*) AS orders, sum(d.revenue::DECIMAL(18,2))::DOUBLE
 FROM d LEFT JOIN s ON d.session_id = s.session_id
 GROUP BY 1 ORDER BY revenue_usd DESC NULLS LAST, entry_source NULLS LAST
 """
+
+BUYER_SEGMENTS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, user_id, order_ts, revenue FROM shop_orders WHERE user_id IS NOT NULL),
+     b AS (SELECT user_id, max(order_ts) AS last_order_ts, count(*) AS orders,
+                  coalesce(sum(revenue::DECIMAL(18,2)), 0)::DOUBLE AS revenue_usd FROM o GROUP BY 1)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_order_ts) - 1) // (SELECT count(*) FROM b))::INTEGER AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // (SELECT count(*) FROM b))::INTEGER AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY revenue_usd) - 1) // (SELECT count(*) FROM b))::INTEGER AS monetary_score
+FROM b
+"""

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import curate, joins, kpis, quality, reports, retention, sales, sessions
+from shoplens.operators import arrivals, curate, joins, kpis, quality, reports, retention, sales, sessions
 from shoplens.sources import tables
 
 # The instant the 30-day KPI window ends at: midnight UTC after the lake's last full day.
@@ -293,3 +293,20 @@ def order_price_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_event_types(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unknown_event_types(_ev(spark, folder))
+
+
+# Lateness, moving windows and buyers
+def late_event_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.late_event_profile(tables.arrivals(spark, folder))
+
+
+def daily_revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.daily_revenue_restatements(_od(spark, folder), tables.arrivals(spark, folder))
+
+
+def rolling_kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.rolling_kpi_cards(_ev(spark, folder), _od(spark, folder))
+
+
+def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.buyer_segments(_od(spark, folder))

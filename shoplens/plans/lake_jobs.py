@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import kpis, reports, retention
+from shoplens.operators import curate, kpis, reports, retention
 from shoplens.session import table_path, work_path
 from shoplens.sources import files, landing, lake, tables
 
@@ -41,6 +41,18 @@ def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_file_audit(tables.csv_lines(spark, folder))
 
 
+def curate_event_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Whole curation job: write the clean events by date and the rows of unknown type; return the clean table.
+
+    Both tables under ``root`` are replaced, so a run can be repeated.
+    """
+    events, root = tables.events(spark, folder), root or work_path(spark, "curated")
+    lake.write_parquet(curate.unknown_events(events), f"{root}/quarantine")
+    clean = curate.clean_events(events).repartitionByRange(F.asc_nulls_first("event_date"), "event_id")
+    lake.write_parquet(clean, f"{root}/events", "event_date")
+    return files.read_events_parquet(spark, f"{root}/events")
+
+
 def publish_lake(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the folder's events and orders to the lake at ``root``; report rows written."""
     root = root or work_path(spark, "lake")
@@ -161,3 +173,11 @@ UNION ALL SELECT 'top_products',
   least(15, (SELECT count(*) FROM (SELECT DISTINCT product_name FROM shop_events WHERE event_type = 'purchase')))
 UNION ALL SELECT 'cohort_retention', (SELECT count(*) FROM ({retention.COHORT_RETENTION_SQL}))
 """
+
+CURATE_EVENT_LOG_SQL = """
+WITH r AS (SELECT event_id, event_ts, coalesce((event_ts AT TIME ZONE 'UTC')::DATE, event_date) AS event_date, user_id, session_id,
+                  lower(trim(event_type, ' ')) AS event_type, product_id, product_name, device, country,
+                  CASE WHEN lower(trim(traffic_source, ' ')) IN ('organic', 'paid', 'direct', 'referral', 'email')
+                       THEN lower(trim(traffic_source, ' ')) ELSE traffic_source END AS traffic_source FROM shop_events)
+SELECT DISTINCT * FROM r WHERE event_type IN ('page_view', 'product_view', 'add_to_cart', 'checkout', 'purchase')
+"""

@@ -99,3 +99,14 @@ CSV_LINES_SCHEMA = T.StructType(
 def as_text_schema(schema: T.StructType) -> T.StructType:
     """The CSV twin of a schema: every column kept as text."""
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
+# The lake's receipt log: one row per event or order row received.
+ARRIVALS_SCHEMA = T.StructType([
+    T.StructField("arrival_no", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("occurred_at", T.TimestampType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
+TRAFFIC_SOURCES = ("organic", "paid", "direct", "referral", "email")

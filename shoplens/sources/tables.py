@@ -10,19 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.schemas import CSV_LINES_SCHEMA, EVENTS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
+from shoplens.schemas import ARRIVALS_SCHEMA, CSV_LINES_SCHEMA, EVENTS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
 from shoplens.session import table_path, use_utc
 
 EVENTS = "shop_events"
 ORDERS = "shop_orders"
 PRODUCTS = "product_catalog"
 CSV_LINES = "csv_lines"
+ARRIVALS = "shop_arrivals"
 
 SCHEMAS = {
     EVENTS: EVENTS_SCHEMA,
     ORDERS: ORDERS_SCHEMA,
     PRODUCTS: PRODUCTS_SCHEMA,
     CSV_LINES: CSV_LINES_SCHEMA,
+    ARRIVALS: ARRIVALS_SCHEMA,
 }
 
 
@@ -50,3 +52,8 @@ def products(spark: SparkSession, folder: str) -> DataFrame:
 def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of the landing CSV files of a lake folder."""
     return read_table(spark, folder, CSV_LINES)
+
+
+def arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The receipt log of a lake folder."""
+    return read_table(spark, folder, ARRIVALS)

@@ -13,7 +13,7 @@ import pytest
 from shoplens.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ("shop_events", "shop_orders", "product_catalog", "csv_lines")
+TABLES = ("shop_events", "shop_orders", "product_catalog", "csv_lines", "shop_arrivals")
 
 
 def sample(name: str) -> str:

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.operators import curate, joins, kpis, quality, reports, retention, sales, sessions
+from shoplens.operators import arrivals, curate, joins, kpis, quality, reports, retention, sales, sessions
 from shoplens.plans import jobs
 from tests.conftest import duck, sample, same_rows
 
-MODULES = (kpis, reports, retention, sessions, sales, curate, joins, quality)
+MODULES = (arrivals, kpis, reports, retention, sessions, sales, curate, joins, quality)
 
 # Reports whose rows come in a defined order.
 ORDERED = {
@@ -21,6 +21,7 @@ ORDERED = {
     "cohort_retention", "cohort_purchase_retention", "daily_active_users", "weekly_active_users",
     "weekly_revenue", "average_order_value_daily", "session_depth_profile", "cart_abandonment_daily",
     "daily_session_funnel", "purchase_frequency", "hourly_event_profile", "funnel_by_entry_source",
+    "late_event_profile", "daily_revenue_restatements", "rolling_kpi_cards",
     "session_duration_profile", "days_between_orders", "checkout_abandonment_by_device",
 }
 
@@ -58,7 +59,7 @@ def test_column_names_follow_reference(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["load_events_parquet", "load_orders_parquet", "export_result_csv"])
+@pytest.mark.parametrize("name", ["load_events_parquet", "load_orders_parquet", "export_result_csv", "curate_event_log"])
 def test_loaders_and_export_match_reference_sql(spark, name, folder):
     from shoplens.plans import lake_jobs
 
