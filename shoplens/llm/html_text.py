@@ -208,6 +208,8 @@ def is_article(tree: tuple | int, row: np.ndarray) -> bool:
 def main_text(page: str, tree: tuple | int) -> str:
     """The article's blocks, one a line."""
     found = blocks(page)
+    if not found:
+        return ""
     return "\n".join(b.text for b, row in zip(found, describe(found), strict=True) if is_article(tree, row))
 
 
