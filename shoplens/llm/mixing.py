@@ -144,11 +144,12 @@ def plan_rates(members: DataFrame, weights: np.ndarray) -> Plan:
     targets = weights * (expected[weights > 0] / weights[weights > 0]).max()
     scale = np.maximum(np.diag(overlap), 1e-9)
     length = 1 / np.linalg.eigvalsh(overlap / np.sqrt(np.outer(scale, scale))).max()
-    for _ in range(STEPS):
-        if np.abs(expected - targets).max() <= TOLERANCE * targets.sum():
-            break
+    moved = np.inf
+    # Rates at their limits can leave a gap to the targets; then the totals stop moving.
+    while len(steps) < STEPS and min(moved, np.abs(expected - targets).max()) > TOLERANCE * targets.sum():
         steps = np.vstack([steps, length * (expected - targets) / scale])
-        expected = totals(steps)[:size]
+        before, expected = expected, totals(steps)[:size]
+        moved = 10 * np.abs(expected - before).max()
     return Plan(steps, expected, targets)
 
 
