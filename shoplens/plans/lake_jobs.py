@@ -36,6 +36,13 @@ def load_orders_csv(spark: SparkSession, folder: str, root: str | None = None) -
     return landing.land_kind(tables.csv_lines(spark, folder), root or work_path(spark, "landing"), "orders")
 
 
+def load_landing_batch(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Whole load job: bring the landing files not loaded before into the lake at ``root``; rows and ids per day."""
+    root = root or work_path(spark, "landing-lake")
+    landing.load_new_files(tables.csv_lines(spark, folder), root)
+    return landing.loaded_days(spark, root)
+
+
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file: kind and counts of good and quarantined lines."""
     return landing.landing_file_audit(tables.csv_lines(spark, folder))

@@ -8,7 +8,9 @@ changing types.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shoplens.schemas import ARRIVALS_SCHEMA, CSV_LINES_SCHEMA, EVENTS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
 from shoplens.session import table_path, use_utc
@@ -57,3 +59,13 @@ def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 def arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """The receipt log of a lake folder."""
     return read_table(spark, folder, ARRIVALS)
+
+
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``; until something is written there, it is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise

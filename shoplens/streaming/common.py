@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.schemas import EVENTS_SCHEMA, ORDERS_SCHEMA
 from shoplens.session import use_utc
+from shoplens.sources.tables import read_if_there
 
 BATCH = "batch_id"
 
@@ -55,16 +55,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) ->
     )
 
 
-def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``; the folder appears with the first batch, until then the table is empty."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, snapshot: str | None = None) -> DataFrame:
     """All batches written to ``path``, with their ``batch_id``.
 

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions import money, money_sum, ratio
 from shoplens.operators.common import per_session, session_step_flags
 from shoplens.schemas import EVENT_COLUMNS, EVENTS_SCHEMA, FUNNEL_STEPS, ORDER_COLUMNS, ORDERS_SCHEMA, STEP_COUNTS, STEP_FLAGS
-from shoplens.streaming.common import BATCH, compact_batches, read_batches, read_if_there, write_batch
+from shoplens.sources.tables import read_if_there
+from shoplens.streaming.common import BATCH, compact_batches, read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 

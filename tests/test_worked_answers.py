@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from shoplens.operators import kpis, quality, sales, sessions
 from shoplens.schemas import CSV_LINES_SCHEMA, EVENTS_SCHEMA, ORDERS_SCHEMA
-from shoplens.sources import files, lake, landing
+from shoplens.sources import files, lake, landing, tables
+from tests.conftest import same_rows, sample
 
 D1, D2 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
 
@@ -108,3 +109,17 @@ def test_exported_numbers_lose_no_digit(spark, scratch):
     assert [r.v for r in lake.export_result(df, f"{scratch}/x", ["k"]).orderBy("k").collect()] == values
     text = spark.read.text(f"{scratch}/x").where("value like '1,%' or value like '5,%'").collect()
     assert {r.value for r in text} == {"1,0.0000000000001", "5,-25000000000"}
+
+
+def test_loading_in_several_runs_equals_loading_at_once(spark, scratch):
+    lines = tables.csv_lines(spark, sample("odd"))
+    first = lines.where("pmod(hash(file_name), 2) = 0")
+    landing.load_new_files(lines, f"{scratch}/once")
+    landing.load_new_files(first, f"{scratch}/twice")
+    # A load that failed halfway leaves rows under the next number.
+    landing.loaded_rows(spark, f"{scratch}/twice", "events").write.parquet(f"{scratch}/twice/events/load=2")
+    for _ in range(2):
+        landing.load_new_files(lines, f"{scratch}/twice")
+    want = landing.loaded_days(spark, f"{scratch}/once").collect()
+    assert want and same_rows(landing.loaded_days(spark, f"{scratch}/twice").collect(), want)
+    assert sum(r.rows for r in want) == landing.load_events_csv(lines).count() + landing.load_orders_csv(lines).count()
