@@ -8,8 +8,10 @@ from either side makes a table: 2 x 10 short keys give 100 tables.
 
 A table's bucket is not expanded into pairs. Its members are compared with a few
 hubs, the members that share most buckets with others: in a crowd of copies that
-is the text they derive from. Further rounds take other hubs and only look at
-buckets that still hold several groups. Every link is confirmed on the full
+is the text they derive from. A second round takes other hubs and only looks at
+buckets that still hold several groups. The documents of buckets that hold several
+even then are joined on their rarest shingles, of which two linked sets always
+share one, so no link between them is missed. Every link is confirmed on the full
 sets, and documents reachable over links form a group.
 """
 
@@ -30,6 +32,8 @@ THRESHOLD_PERCENT = 80
 SHORT_KEYS = 10  # per collection; the tables are their square
 MINIMA = 2  # in a short key
 HUBS = 4  # per bucket with several groups
+COUNTERS = 1 << 20  # for how common shingles are
+SLICE = 500  # documents with a shingle that one task compares
 
 
 def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,6 +143,64 @@ def full_sets(docs: DataFrame, some: DataFrame, key_col: str, text_col: str, siz
     return rows.join(some, "doc", "left_semi").mapInArrow(read, "doc long, shingles array<long>").dropDuplicates(["doc"])
 
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle``, ``doc``, ``size`` and ``ahead`` for the rarest shingles of each set, so many that sets overlapping by ``percent`` share one.
+
+    Such sets have at least ``percent`` of either's shingles in common, so these can't
+    all lie behind the first ``100 - percent`` per cent and one more, in any order that
+    holds for all sets. Counts by hash are enough for the order. ``size`` is the set's,
+    and ``ahead`` how much of it comes from this shingle on.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            total += np.bincount(batch["shingles"].flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["at", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()  # at most COUNTERS rows
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["at"]] = counted["n"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes = batch["shingles"].flatten().to_numpy(), batch["shingles"].value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(batch)), sizes)
+            order = np.lexsort([found, shared.value[found & (COUNTERS - 1)], row])
+            place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            first = place <= (sizes.astype(np.int64) * (100 - percent) // 100)[row]
+            size = sizes.astype(np.int64)[row[first]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[order][first]), batch["doc"].take(pa.array(row[first])), pa.array(size), pa.array(size - place[first])],
+                ["shingle", "doc", "size", "ahead"],
+            )
+
+    return sets.select("doc", "shingles").mapInArrow(choose, "shingle long, doc long, size long, ahead long")
+
+
+def open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """All distinct pairs (``hub``, ``doc``) of different groups whose sets can overlap by ``percent``, from their rare shingles.
+
+    Documents outside a shingle's largest group are paired with all that aren't
+    in their own group, which leaves out no pair. From the first shingle that two
+    sets share, what is ahead in the smaller part bounds all they have in common. Common shingles are cut into
+    slices, so that no task gets all pairs of one.
+    """
+    groups = rows.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    largest = F.max(F.struct("n", "group"))["group"].alias("largest")
+    mixed = groups.groupBy("shingle").agg(largest, F.ceil(F.sum("n") / SLICE).alias("slices"), F.count("*").alias("groups")).where("groups > 1")
+    members = rows.join(mixed.drop("groups"), "shingle")
+    others = members.where("group <> largest").select(
+        "shingle", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.struct("doc", "group", "size", "ahead").alias("hub")
+    )
+    sliced = members.withColumn("slice", F.pmod(F.xxhash64("doc"), "slices"))
+    both = sliced.join(others, ["shingle", "slice"]).where("group <> hub.group and (group = largest or doc > hub.doc)")
+    near = (100 + percent) * F.least("ahead", "hub.ahead") >= percent * (F.col("size") + F.col("hub.size"))
+    return both.where(near).select(F.col("hub.doc").alias("hub"), "doc").distinct()
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets overlap by ``percent`` or more."""
     hubs = sets.select(F.col("doc").alias("hub"), F.col("shingles").alias("hub_shingles"))
@@ -175,6 +237,13 @@ def find_groups(
     buckets = grouped.join(mixed.select("bucket"), "bucket")
     second = confirm(hub_pairs(buckets, HUBS, F.xxhash64("doc", "bucket")), full, percent)
     groups = saved(connected_components(first.union(second).select(F.col("hub").alias("a"), F.col("doc").alias("b"))), "groups")
+    # Last, all links between the documents of buckets that are still mixed; of two members, one was the other's hub.
+    grouped = shared.join(groups, F.col("doc") == F.col("node"), "left").select("bucket", "doc", "n", F.coalesce("component", "doc").alias("group"))
+    mixed = grouped.where("n > 2").groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    left = saved(grouped.join(mixed, "bucket", "left_semi").select("doc", "group").distinct(), "left")
+    rare = saved(rare_shingles(full.join(left, "doc", "left_semi"), percent).join(left, "doc"), "rare-shingles")
+    third = confirm(open_pairs(rare, percent).withColumn("rank", F.lit(0)), full, percent).select(F.col("hub").alias("a"), F.col("doc").alias("b"))
+    groups = saved(connected_components(third.union(groups.select("node", "component"))), "groups")
     grouped = sets.join(groups, F.col("doc") == F.col("node"), "left")
     by_set = grouped.select("set_a", "set_b", F.coalesce("component", "doc").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc")).otherwise(F.col("doc"))

@@ -65,6 +65,21 @@ def test_groups_equal_brute_force(spark):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (want[r.doc_id] == r.doc_id) for r in found)
 
 
+def test_links_within_a_crowd_of_strangers_are_found(spark):
+    """Made-up edits of one text, each too far from nearly all others; every second one resembles the one before."""
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    base, docs = [word() for _ in range(400)], []
+    for i in range(600):
+        kept = dict(list(edits.items())[:2]) if i % 2 else {}
+        edits = kept | {at: word() for at in draw.sample([p for p in range(5, 395, 10) if p not in kept], 6 - len(kept))}
+        docs.append((i, " ".join(edits.get(at, w) for at, w in enumerate(base))))
+    sets = {i: shingles(t, 5) for i, t in docs}
+    links = [(a, b) for a in sets for b in sets if a < b and 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+    found = near_dedup.find_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups(links, sets)
+
+
 def test_awkward_texts_are_linked_with_nothing(odd_docs, no_docs):
     found = near_dedup.find_groups(odd_docs).collect()
     assert len(found) == odd_docs.count() and all(r.kept and r.component_id == r.doc_id for r in found)
