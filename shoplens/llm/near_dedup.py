@@ -32,7 +32,7 @@ THRESHOLD_PERCENT = 80
 SHORT_KEYS = 10  # per collection; the tables are their square
 MINIMA = 2  # in a short key
 HUBS = 4  # per bucket with several groups
-COUNTERS = 1 << 20  # for how common shingles are
+COUNTERS = 1 << 16  # for how common shingles are
 SLICE = 500  # documents with a shingle that one task compares
 
 
@@ -159,9 +159,9 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["at", "n"])
 
-    counted = sets.select("shingles").mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()  # at most COUNTERS rows
+    counted = sets.select("shingles").mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()  # at most COUNTERS rows
     counts = np.zeros(COUNTERS, np.int64)
-    counts[counted["at"]] = counted["n"]
+    counts[counted["at"].to_numpy()] = counted["n"].to_numpy()
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
