@@ -28,12 +28,18 @@ BLOCK_TAGS = frozenset(
 SILENT_TAGS = "script style title textarea template noscript iframe object svg select button"
 MAIN_TAGS = frozenset(["article", "main"])
 ASIDE_TAGS = frozenset("aside dialog footer form head header menu nav".split())
-# Words in a class, id or role that name a part of the page beside the article.
+# Names in a class, id or role for a part of the page beside the article.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer form login menu modal nav navbar navigation newsletter notice popup promo promotion related "
     "replies respond search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
+# Words that go with such a name; with any other, as in has-sidebar or comments-open, it tells about something else.
+NAME_FORMS = frozenset("area bar block body box buttons container inner item items links list posts section site slot wrapper".split())
+# Parts whose own article elements aren't the page's.
+REPLY_NAMES = frozenset("comment comments disqus related replies respond".split())
+WHOLE_TAGS = frozenset(["html", "body", *MAIN_TAGS])  # names don't put these aside
+NAMED_ASIDE = -2  # a place beside the article by name only, where an article may still begin
 
 _TAG = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -129,7 +135,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         words = html.unescape("".join(parts)).split()
         if words:
-            found.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), open_tags[-1][1]))
+            found.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), max(-1, open_tags[-1][1])))
         parts.clear()
         linked = 0
 
@@ -159,13 +165,24 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def _aside_names(attributes: str) -> set[str]:
+    found = set()
+    for name in " ".join(value.strip("\"'") for value in _NAMED.findall(attributes)).lower().split():
+        parts = set(re.findall("[a-z]{2,}", name))
+        if parts <= ASIDE_NAMES | NAME_FORMS:
+            found |= parts & ASIDE_NAMES
+    return found
+
+
 def _place(name: str, attributes: str, outer: int) -> int:
-    if outer < 0:
-        return outer
-    names = re.split(r"[^a-z]+", " ".join(_NAMED.findall(attributes)).lower()) if attributes else []
-    if not ASIDE_NAMES.isdisjoint(names) or (name in ASIDE_TAGS and not (outer and name == "header")):
+    if outer == -1 or (name in ASIDE_TAGS and not (outer == 1 and name == "header")):
         return -1
-    return 1 if name in MAIN_TAGS else outer
+    if name in MAIN_TAGS:
+        return 1
+    names = _aside_names(attributes) if attributes and name not in WHOLE_TAGS else set()
+    if names:
+        return NAMED_ASIDE if REPLY_NAMES.isdisjoint(names) else -1
+    return outer
 
 
 def describe(page: list[Block]) -> np.ndarray:

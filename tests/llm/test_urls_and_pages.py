@@ -49,3 +49,15 @@ def test_pages_without_an_article_element_go_by_words_and_links():
     prose = "word " * 60
     page = f"<div><a>One</a></div><div><a>Two</a></div><div>{prose}</div><div>{prose}</div><div><a>Three</a></div>"
     assert html_text.main_text(page, html_text.default_tree()) == "\n".join([prose.strip()] * 2)
+
+
+def test_names_put_only_their_own_part_aside():
+    tree = html_text.default_tree()
+    for page in (
+        '<body class="has-sidebar"><article class="post has-comments"><p>Foxes run.</p>{}</article></body>',
+        '<html class="cookie"><body class="widget"><main id="share"><p>Foxes run.</p>{}</main></body></html>',
+        '<div class="page sidebar"><p>Menu</p><article><p>Foxes run.</p>{}</article></div>',
+        '<article><div class="content comments-open"><p>Foxes run.</p>{}</div></article>',
+    ):
+        aside = '<div class="related-posts"><article>More</article></div><div id="comments"><article>Nice</article></div><div class="ad-slot">Buy</div>'
+        assert html_text.main_text(page.format(aside), tree) == "Foxes run."
