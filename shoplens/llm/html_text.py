@@ -43,6 +43,7 @@ NAMED_ASIDE = -2  # a place beside the article by name only, where an article ma
 
 _TAG = re.compile(
     rf"""<!--.*?(?:-->|\Z)
+    |<svg\b(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>  # empty, without an end tag
     |<(?P<silent>{SILENT_TAGS.replace(" ", "|")})\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?P=silent)\s*>|\Z)
     |<[!?][^>]*>
     |<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""",

@@ -61,3 +61,8 @@ def test_names_put_only_their_own_part_aside():
     ):
         aside = '<div class="related-posts"><article>More</article></div><div id="comments"><article>Nice</article></div><div class="ad-slot">Buy</div>'
         assert html_text.main_text(page.format(aside), tree) == "Foxes run."
+
+
+def test_text_after_a_self_closed_drawing_stays():
+    page = '<article><p>One <svg class="a>b" />two.</p><svg/><p>Three <svg><text>no</text><svg /></svg>four.</p></article>'
+    assert html_text.main_text(page, html_text.default_tree()) == "One two.\nThree four."
