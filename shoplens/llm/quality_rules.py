@@ -20,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.samples import bounded_sample
 from shoplens.llm.words import SEPARATOR, Texts, byte_ngrams, mix, ngrams, span_hashes, sums_by_text, text_of, text_slices
 
 NGRAM_BYTES = 3
 BUCKETS = 1 << 16
-TRUSTED_ROWS = 20_000
 TRUSTED_LOSS = 0.005
+RANK_ACCURACY = 100_000  # the threshold's rank among the trusted scores is right to one in so many
 MARGIN = 0.02
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -138,19 +137,19 @@ def judge(docs: DataFrame, rules: Rules, text_col: str = "text", min_words: int
     )
 
 
-def trusted_texts(docs: DataFrame, trusted: DataFrame, key_col: str = "doc_id", rows: int = TRUSTED_ROWS) -> DataFrame:
-    """About ``rows`` of the documents whose key is in ``trusted`` (all, where there are fewer)."""
-    chosen = bounded_sample(trusted.select(key_col, F.lit(1).alias("_trusted")), key_col, "_trusted", rows)
-    return docs.join(F.broadcast(chosen.select(key_col)), key_col, "left_semi")
+def trusted_texts(docs: DataFrame, trusted: DataFrame, key_col: str = "doc_id") -> DataFrame:
+    """All documents whose key is in ``trusted``."""
+    return docs.join(trusted.select(key_col), key_col, "left_semi")
 
 
 def fit(docs: DataFrame, trusted: DataFrame, text_col: str = "text") -> Rules:
-    """Ratios from the whole corpus ``docs`` and the ``trusted`` texts, and the threshold from the latter.
+    """Ratios from the whole corpus ``docs`` and all ``trusted`` texts, and the threshold from the latter.
 
-    ``trusted`` must be a bounded set: its scores come to the driver. All but
-    ``TRUSTED_LOSS`` of them lie above the threshold by ``MARGIN``. Without any,
-    every score is 0 and passes.
+    All but ``TRUSTED_LOSS`` of the trusted texts lie above the threshold by
+    ``MARGIN``. Both are aggregates, so either table may be of any size. Without
+    trusted texts, every score is 0 and passes.
     """
     ratios = likelihood_ratios(ngram_counts(trusted, text_col), ngram_counts(docs, text_col))
-    scores = judge(trusted, Rules(ratios, 0.0), text_col).select("score").toPandas()["score"]
-    return Rules(ratios, float(scores.quantile(TRUSTED_LOSS)) - MARGIN if len(scores) else 0.0)
+    scores = judge(trusted, Rules(ratios, 0.0), text_col)
+    lowest = scores.agg(F.percentile_approx("score", TRUSTED_LOSS, RANK_ACCURACY)).first()[0]
+    return Rules(ratios, 0.0 if lowest is None else lowest - MARGIN)

@@ -38,6 +38,14 @@ def test_rules_keep_what_reads_like_the_trusted_set(spark):
     assert judged and all(r.kept == (r.quality == 1) for r in judged)
 
 
+def test_every_trusted_text_counts(spark):
+    docs = spark.range(30_000).selectExpr("id doc_id", "if(id % 3000 = 7, 'żółw', 'fox') text")
+    trusted = quality_rules.trusted_texts(docs, docs)
+    assert trusted.count() == 30_000
+    assert (quality_rules.ngram_counts(trusted) == quality_rules.ngram_counts(docs)).all()
+    assert abs(quality_rules.fit(docs, trusted).threshold + quality_rules.MARGIN) < 1e-9
+
+
 def test_rules_without_rows_or_trusted_texts(no_docs, odd_docs):
     rules = quality_rules.fit(odd_docs, no_docs)
     assert quality_rules.judge(no_docs, rules).collect() == []
