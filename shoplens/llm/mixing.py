@@ -11,6 +11,7 @@ shares and the steps so far, so no rate is ever stored or sent around.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -26,10 +27,12 @@ from shoplens.llm.words import sums_by_text, text_of, text_slices
 BUCKETS = 1 << 16
 TRAIN_ROWS = 8_000
 PASSAGE_WORDS = 50  # passages of a text are classified one by one, as a text can change its domain
-LEAST_RATE, MOST_RATE = 1.0, 8.0
+LEAST_RATE = 1.0
 STEPS = 50
 TOLERANCE = 1e-3
 
+_log = logging.getLogger(__name__)
+
 
 class Domains(NamedTuple):
     """``scores``: log probability of a word's bucket by domain (rows: buckets); ``prior``: of the domain."""
@@ -109,7 +112,7 @@ def follow(shares: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """The rates after some steps, each projected back onto the allowed range."""
     rates = np.ones(len(shares))
     for step in steps:
-        rates = np.clip(rates - shares @ step, LEAST_RATE, MOST_RATE)
+        rates = np.maximum(rates - shares @ step, LEAST_RATE)
     return rates
 
 
@@ -117,8 +120,9 @@ def plan_rates(members: DataFrame, weights: np.ndarray) -> Plan:
     """Find rates for documents with ``tokens`` and ``shares`` so that domains get tokens in proportion to ``weights``.
 
     No document is dropped: rates start at ``LEAST_RATE`` and the total is the
-    least at which no domain has to shrink. Where the targets can't be met
-    within ``MOST_RATE``, the result is as close as least squares comes.
+    least at which no domain has to shrink. They may grow as far as a small domain
+    needs. Where the targets can't be met without dropping documents, the result is
+    as close as least squares comes.
     """
     size = len(weights)
 
@@ -145,7 +149,7 @@ def plan_rates(members: DataFrame, weights: np.ndarray) -> Plan:
     scale = np.maximum(np.diag(overlap), 1e-9)
     length = 1 / np.linalg.eigvalsh(overlap / np.sqrt(np.outer(scale, scale))).max()
     moved = np.inf
-    # Rates at their limits can leave a gap to the targets; then the totals stop moving.
+    # Rates at their lower limit can leave a gap to the targets; then the totals stop moving.
     while len(steps) < STEPS and min(moved, np.abs(expected - targets).max()) > TOLERANCE * targets.sum():
         steps = np.vstack([steps, length * (expected - targets) / scale])
         before, expected = expected, totals(steps)[:size]
@@ -185,7 +189,8 @@ def mix(
     present shares are tempered by ``power``. Domains that ``weights`` leave out
     get nothing added. ``copies`` is the rate rounded up or down by a hash of the
     key, in such proportion that the totals hold. Rows with a NULL domain take
-    part by their text. Columns of the four names are replaced.
+    part by their text. Columns of the four names are replaced. The expected and
+    the wanted tokens of every domain are logged, as a warning where they differ.
     """
     if not docs.take(1):
         empty = "0L tokens, cast(map() as map<string,double>) shares, 1D rate, 1 copies"
@@ -196,6 +201,9 @@ def mix(
         sums = members.select(*[F.sum(F.col("tokens") * F.col("shares")[i]) for i in range(len(domains.names))]).first()
         weights = tempered(dict(zip(domains.names, sums, strict=True)), power)
     plan = plan_rates(members, np.array([weights.get(name, 0.0) for name in domains.names]))
+    for name, expected, target in zip(domains.names, plan.expected, plan.targets, strict=True):
+        missed = abs(expected - target) > 0.01 * target
+        _log.log(logging.WARNING if missed else logging.INFO, "%s: %.0f tokens expected, %.0f wanted", name, expected, target)
     lot = F.pmod(F.xxhash64(F.col(key_col), F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     names = F.array(*[F.lit(name) for name in domains.names])
     return (

@@ -45,6 +45,17 @@ def test_expected_tokens_meet_the_weights(bilingual):
     assert all(r.copies >= 1 and r.rate - 1 < r.copies < r.rate + 1 for r in rows)
 
 
+def test_a_very_small_domain_meets_its_weight(spark, caplog):
+    rows = [(i, varied(GERMAN if i % 100 == 0 else ENGLISH, i), "de" if i % 100 == 0 else "en") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    with caplog.at_level("INFO", "shoplens.llm.mixing"):
+        assert totals(mixing.mix(docs, weights={"de": 0.5, "en": 0.5}).collect(), lambda r: r.rate)["de"] == pytest.approx(0.5, abs=0.01)
+    assert [r.levelname for r in caplog.records] == ["INFO", "INFO"]
+    caplog.clear()
+    mixing.mix(docs, weights={"de": 1.0})
+    assert "WARNING" in [r.levelname for r in caplog.records]
+
+
 def test_a_text_in_two_languages_belongs_to_both(spark, bilingual):
     half = spark.createDataFrame([(1, f"{varied(ENGLISH, 1, 50)} {varied(GERMAN, 2, 50)}")], "doc_id long, text string")
     member = half.select(mixing.memberships(half, mixing.fit_domains(bilingual, "lang")).alias("m")).first().m
