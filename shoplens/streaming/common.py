@@ -25,13 +25,16 @@ def table_stream(
 ) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder`` that match ``file_glob``.
 
-    ``folder`` may also be a single Parquet file.
+    ``folder`` may also be a single Parquet file. Spark takes a plain path for the
+    root of partition folders, which a file can't be, so it gets a pattern that
+    matches this path only.
     """
     use_utc(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = folder.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", **kw) -> DataFrame:

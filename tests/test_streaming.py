@@ -95,13 +95,30 @@ def test_running_reports_equal_batch_reports(spark, scratch):
 
 
 JOBS = {
+    streaming_jobs.stream_ingest_events: lambda ev, od: ev,
     streaming_jobs.stream_event_funnel: lambda ev, od: reports.event_funnel(ev),
+    streaming_jobs.stream_hourly_event_counts: lambda ev, od: hourly_counts(ev),
     streaming_jobs.stream_session_funnel: lambda ev, od: reports.session_funnel(ev),
+    streaming_jobs.stream_conversion_by_device: lambda ev, od: reports.conversion_by_device(ev),
     streaming_jobs.stream_kpi_cards: kpis.kpi_cards,
+    streaming_jobs.stream_daily_revenue: lambda ev, od: reports.daily_revenue(od.dropDuplicates(["order_id"])),
     streaming_jobs.stream_upsert_orders: lambda ev, od: od.dropDuplicates(["order_id"]),
 }
 
 
+def hourly_counts(ev):
+    hour = F.date_trunc("hour", "event_ts").alias("window_start")
+    return ev.where(F.col("event_ts").isNotNull()).groupBy(hour, "event_type").count()
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_jobs_read_a_table_that_is_one_file(spark, job):
+    folder = sample("odd")
+    assert os.path.isfile(f"{folder}/shop_events.parquet")
+    want = JOBS[job](tables.events(spark, folder), tables.orders(spark, folder))
+    assert same_rows(job(spark, folder).collect(), want.collect())
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_jobs_read_part_files_and_go_on_where_they_stopped(spark, scratch, job):
     ev, od = tables.events(spark, sample("odd")), tables.orders(spark, sample("odd"))
