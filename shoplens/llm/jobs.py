@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, fingerprints, hmm, html_text, language_id, mixing, near_dedup, quality_classifier, quality_rules, url_filter
+from shoplens.llm import bpe, fingerprints, hmm, html_text, language_id, mixing, near_dedup, quality_classifier, quality_rules, resampling, search, url_filter
 from shoplens.session import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -132,3 +132,13 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mix_languages(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that small languages get more of the tokens."""
     return mixing.mix(_table(spark, folder, "documents")).select("doc_id", "tokens", "shares", "rate", "copies")
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents most like each benchmark item by their words, to find leaked items."""
+    return search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def draw_benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw one document in twenty, those that resemble the benchmark texts with better chances."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
