@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, fingerprints, hmm, html_text, language_id, mixing, near_dedup, quality_classifier, quality_rules, resampling, search, url_filter
-from shoplens.session import table_path
+from shoplens.llm import bpe, fingerprints, hmm, html_text, language_id, mixing, near_dedup, quality_classifier, quality_rules, resampling, search, token_files, url_filter
+from shoplens.session import table_path, work_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2  # stands after each document in the token files
 
 URL_RULES = (
     url_filter.Rule("allow", "com", "/"),
@@ -142,3 +144,11 @@ def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def draw_benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
     """Draw one document in twenty, those that resemble the benchmark texts with better chances."""
     return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as compressed files, read them back and check every document's ids."""
+    definition = token_files.load_tokenizer(spark, f"file://{os.path.join(os.environ['TOKENIZER_DIR'], TOKENIZER_FILE)}")
+    path = work_path(spark, "token-files")
+    token_files.write(_table(spark, folder, "documents"), path, definition, END_ID)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
