@@ -59,11 +59,16 @@ def _one_of(column: str, values: tuple[str, ...]) -> Column:
     return F.when(plain.isin(*values), plain)
 
 
+def repaired_source() -> Column:
+    """The traffic source, with the case and blanks of a known one put right; any other stays as stored."""
+    return F.coalesce(_one_of("traffic_source", TRAFFIC_SOURCES), "traffic_source")
+
+
 def clean_events(events: DataFrame) -> DataFrame:
     """Each event once, with event types, traffic sources and dates repaired; unknown event types are left out."""
     repaired = events.withColumns({
         "event_type": _one_of("event_type", EVENT_TYPES),
-        "traffic_source": F.coalesce(_one_of("traffic_source", TRAFFIC_SOURCES), "traffic_source"),
+        "traffic_source": repaired_source(),
         "event_date": F.coalesce(utc_date("event_ts"), "event_date"),
     })
     return repaired.where(F.col("event_type").isNotNull()).select(*EVENT_COLUMNS).distinct()
@@ -109,18 +114,20 @@ def attach_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def reprice_orders(orders: DataFrame, products: DataFrame, factor: float = 1.0) -> DataFrame:
+def reprice_orders(orders: DataFrame, products: DataFrame, factor: float | str = 1.0) -> DataFrame:
     """Price order lines from the catalogue.
 
     new_unit_price = catalogue price rounded to cents; new_revenue = price x
     quantity x factor, computed in decimals and rounded half away from zero to
-    cents; the stored revenue is not used.
+    cents; the stored revenue is not used. ``factor`` is a number for all orders, such
+    as a discount, or the name of a column of ``orders`` that has one for each.
     """
     catalog = products.select("product_id", "price")
+    each = F.col(factor) if isinstance(factor, str) else F.lit(str(factor))
     exact = (
         F.col("price").cast("decimal(20,6)")
         * F.col("quantity").cast("decimal(10,0)")
-        * F.lit(str(factor)).cast("decimal(20,10)")
+        * each.cast("decimal(20,10)")
     )
     return orders.join(catalog, "product_id", "left").select(
         "order_id",

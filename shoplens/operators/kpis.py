@@ -280,6 +280,34 @@ def revenue_fanout_check(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def hourly_kpi_anomalies(events: DataFrame, orders: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Sessions and orders of every hour against what is usual for that weekday and hour.
+
+    Usual is the median, which one outage or peak barely moves. ``score`` is the
+    distance from it in units of the KPI's typical distance, and ``is_anomaly`` marks
+    scores beyond ``limit``. Hours without any row count as 0, so an outage shows.
+    """
+    def by_hour(rows: DataFrame, kpi: str, time: str, key: str) -> DataFrame:
+        hour = F.date_trunc("hour", time).alias("hour")
+        seen = rows.where(F.col(time).isNotNull()).select(hour, key).distinct()
+        return seen.groupBy("hour").agg(F.count(key).alias("value")).select(F.lit(kpi).alias("kpi"), "hour", "value")
+
+    counted = by_hour(events, "sessions", "event_ts", "session_id").unionAll(by_hour(orders, "orders", "order_ts", "order_id"))
+    # From here on there is one row per KPI and hour.
+    span = counted.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    hours = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 hour"))).alias("hour"))
+    every = hours.select(F.explode(F.array(F.lit("sessions"), F.lit("orders"))).alias("kpi"), "hour")
+    usual = F.median("value").over(Window.partitionBy("kpi", F.weekday("hour"), F.hour("hour")))
+    spread = F.greatest(1.4826 * F.median(F.abs(F.col("value") - F.col("expected"))).over(Window.partitionBy("kpi")), F.lit(1.0))
+    return (
+        every.join(counted, ["kpi", "hour"], "left")
+        .withColumn("value", F.coalesce("value", F.lit(0)))
+        .withColumn("expected", usual)
+        .withColumn("score", (F.col("value") - F.col("expected")) / spread)
+        .withColumn("is_anomaly", F.abs("score") > limit)
+    )
+
+
 # Reference SQL (DuckDB) for the exact KPI reports, over views named after the tables.
 EXECUTIVE_KPIS_JOINED_SQL = """
 WITH j AS (
@@ -369,3 +397,16 @@ SELECT as_of, users, sessions, orders, revenue_usd,
        CASE WHEN sessions = 0 THEN NULL ELSE ((20000 * orders + sessions) // (2 * sessions)) / 10000.0 END AS orders_per_session
 FROM ev JOIN od USING (as_of) ORDER BY as_of
 """
+
+HOURLY_KPI_ANOMALIES_SQL = """
+WITH e AS (SELECT date_trunc('hour', event_ts AT TIME ZONE 'UTC') AS hour, session_id AS id FROM shop_events WHERE event_ts IS NOT NULL),
+     o AS (SELECT date_trunc('hour', order_ts AT TIME ZONE 'UTC') AS hour, order_id AS id FROM shop_orders WHERE order_ts IS NOT NULL),
+     h AS (SELECT unnest(generate_series(least((SELECT min(hour) FROM e), (SELECT min(hour) FROM o)),
+                                         greatest((SELECT max(hour) FROM e), (SELECT max(hour) FROM o)), INTERVAL 1 HOUR)) AS hour),
+     v AS (SELECT 'sessions' AS kpi, h.hour, count(DISTINCT id) AS value FROM h LEFT JOIN e USING (hour) GROUP BY ALL
+           UNION ALL SELECT 'orders', h.hour, count(DISTINCT id) FROM h LEFT JOIN o USING (hour) GROUP BY ALL),
+     x AS (SELECT *, median(value) OVER (PARTITION BY kpi, dayofweek(hour), hour(hour)) AS expected FROM v),
+     s AS (SELECT kpi, greatest(1.4826 * median(abs(value - expected)), 1.0) AS spread FROM x GROUP BY kpi)
+SELECT kpi, hour, value, expected, (value - expected) / spread AS score, abs((value - expected) / spread) > 5 AS is_anomaly
+FROM x JOIN s USING (kpi)
+"""

@@ -211,6 +211,42 @@ def user_summary(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def time_to_next_order(orders: DataFrame) -> DataFrame:
+    """After how many days buyers order again, with orders not followed yet counted as still waiting.
+
+    For every wait that occurs: the orders that waited at least so long, those
+    followed then, those still open, and the estimated share of orders not followed
+    within so many days. Orders without a user or date are left out. A buyer's
+    orders are first counted by day, so one with very many orders is no hot spot.
+    """
+    known = distinct_orders(orders).where(F.col("order_date").isNotNull())
+    last = known.agg(F.max("order_date")).scalar()
+    days = known.where(F.col("user_id").isNotNull()).groupBy("user_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    following = F.lead("order_date").over(Window.partitionBy("user_id").orderBy("order_date"))
+    # All but the last order of a day are followed on that day.
+    waits = F.array(
+        F.struct(F.lit(0).alias("days"), (F.col("n") - 1).alias("followed"), F.lit(0).cast("long").alias("still_open")),
+        F.struct(
+            F.datediff(F.coalesce("next", last), "order_date").alias("days"),
+            F.when(F.col("next").isNotNull(), 1).otherwise(0).cast("long").alias("followed"),
+            F.when(F.col("next").isNull(), 1).otherwise(0).cast("long").alias("still_open"),
+        ),
+    )
+    counted = (
+        days.withColumn("next", following)
+        .select(F.inline(waits))
+        .groupBy("days")
+        .agg(F.sum("followed").alias("followed"), F.sum("still_open").alias("still_open"))
+        .where("followed + still_open > 0")
+    )
+    # From here on there is one row per number of days.
+    so_far = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    longer = Window.orderBy("days").rowsBetween(0, Window.unboundedFollowing)
+    at_risk = counted.withColumn("at_risk", F.sum(F.col("followed") + F.col("still_open")).over(longer))
+    share = F.product(1 - F.col("followed") / F.col("at_risk")).over(so_far)
+    return at_risk.select("days", "at_risk", "followed", "still_open", share.alias("share_waiting")).orderBy("days")
+
+
 # Reference SQL (DuckDB), over views named after the tables.
 COHORT_RETENTION_SQL = """
 WITH a AS (SELECT DISTINCT user_id,
@@ -296,3 +332,14 @@ SELECT floor((epoch_us(next_ts) - epoch_us(order_ts)) / 86400000000)::BIGINT AS
        count(*) AS order_pairs, count(DISTINCT user_id) AS buyers
 FROM l WHERE next_ts IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+TIME_TO_NEXT_ORDER_SQL = """
+WITH o AS (SELECT DISTINCT order_id, user_id, order_date FROM shop_orders WHERE order_id IS NOT NULL),
+     w AS (SELECT order_date, lead(order_date) OVER (PARTITION BY user_id ORDER BY order_date) AS next FROM o WHERE user_id IS NOT NULL),
+     d AS (SELECT (coalesce(next, (SELECT max(order_date) FROM o)) - order_date)::INTEGER AS days, count(next) AS followed,
+                  count(*) - count(next) AS still_open FROM w GROUP BY 1),
+     r AS (SELECT *, sum(followed + still_open) OVER (ORDER BY days DESC)::BIGINT AS at_risk FROM d)
+SELECT days, at_risk, followed, still_open,
+       (SELECT product(1 - b.followed / b.at_risk) FROM r b WHERE b.days <= r.days) AS share_waiting
+FROM r ORDER BY days
+"""

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import arrivals, curate, joins, kpis, quality, reports, retention, sales, sessions
+from shoplens.operators import arrivals, curate, joins, journeys, kpis, products, quality, reports, retention, sales, sessions
 from shoplens.sources import tables
 
 # The instant the 30-day KPI window ends at: midnight UTC after the lake's last full day.
@@ -310,3 +310,28 @@ def rolling_kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return sales.buyer_segments(_od(spark, folder))
+
+
+# Products and journeys
+def related_products(spark: SparkSession, folder: str) -> DataFrame:
+    return products.related_products(_ev(spark, folder))
+
+
+def product_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_name_history(_ev(spark, folder))
+
+
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.channel_attribution(_ev(spark, folder))
+
+
+def frequent_session_paths(spark: SparkSession, folder: str, min_share: float = 0.05) -> DataFrame:
+    return journeys.frequent_session_paths(_ev(spark, folder), min_share)
+
+
+def hourly_kpi_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.hourly_kpi_anomalies(_ev(spark, folder), _od(spark, folder))
+
+
+def time_to_next_order(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.time_to_next_order(_od(spark, folder))

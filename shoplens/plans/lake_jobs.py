@@ -7,13 +7,12 @@ sub-folder of the session's shared folder (``spark.checkpoint.dir``) per run.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import curate, kpis, reports, retention
+from shoplens.operators import audience, curate, kpis, reports, retention
 from shoplens.session import table_path, work_path
-from shoplens.sources import files, landing, lake, tables
+from shoplens.sources import files, landing, lake, session_table, tables
 
 
 def load_events_parquet(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,6 +138,18 @@ def refresh_dashboard(spark: SparkSession, folder: str, root: str | None = None)
     return refresh_dashboard_from(tables.events(spark, folder), tables.orders(spark, folder), out)
 
 
+def update_session_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Add the folder's events and orders to the saved session table at ``root``; return the table."""
+    root = root or work_path(spark, "session-table")
+    session_table.update_sessions(root, tables.events(spark, folder), tables.orders(spark, folder))
+    return session_table.read_sessions(spark, root)
+
+
+def audience_reach(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Save a small summary of each day's users to ``root`` and answer all ranges of days from those."""
+    root = root or work_path(spark, "audience")
+    audience.daily_audience(tables.events(spark, folder)).coalesce(1).write.mode("overwrite").parquet(f"{root}/daily")
+    return audience.audience_reach(spark.read.parquet(f"{root}/daily"))
 
 
 # Reference SQL (DuckDB) for the loaders and publishing jobs, over views named after the tables.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.session import table_path, work_path
 from shoplens.sources import tables
+from shoplens.streaming import carts
 from shoplens.streaming import jobs as stream
 from shoplens.streaming.common import event_stream, order_stream, run_available
 
@@ -87,3 +88,10 @@ def stream_kpi_cards(spark: SparkSession, folder: str, root: str | None = None)
     run_available(q1)
     run_available(q2)
     return stream.kpi_cards_result(spark, f"{root}/ids")
+
+
+def stream_cart_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Carts left without a purchase for half an hour, from the event stream."""
+    root = root or work_path(spark, "stream-carts")
+    run_available(carts.start_cart_alerts(_events(spark, folder), f"{root}/carts", f"{root}/_checkpoint"))
+    return carts.cart_alerts_result(spark, f"{root}/carts")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens.functions import money, money_sum, ratio
 from shoplens.operators.common import per_session, session_step_flags
@@ -22,7 +22,8 @@ from shoplens.streaming.common import BATCH, compact_batches, read_batches, writ
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(writer, checkpoint: str, trigger: dict | None):
+def start_query(writer: DataStreamWriter, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a query with its progress kept in ``checkpoint``; by default it stops after the input present now."""
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
@@ -30,7 +31,7 @@ def _start(writer, checkpoint: str, trigger: dict | None):
 def start_ingest_events(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append every arriving event row, unchanged, to the Parquet table at ``table``."""
     writer = events.select(*EVENT_COLUMNS).writeStream.format("parquet").outputMode("append").option("path", table)
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger)
 
 
 def ingested_events(spark: SparkSession, table: str) -> DataFrame:
@@ -45,7 +46,7 @@ def start_upsert_orders(orders: DataFrame, table: str, checkpoint: str, trigger:
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.dropDuplicates(["order_id"]), table, batch_id)
 
-    return _start(orders.select(*ORDER_COLUMNS).writeStream.foreachBatch(merge), checkpoint, trigger)
+    return start_query(orders.select(*ORDER_COLUMNS).writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
 def _latest_orders(rows: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def start_event_counts(events: DataFrame, table: str, checkpoint: str, trigger:
         hour = F.date_trunc("hour", "event_ts").alias("window_start")
         write_batch(batch.groupBy(hour, "event_type").agg(F.count(F.lit(1)).alias("events")), table, batch_id)
 
-    return _start(events.writeStream.foreachBatch(count), checkpoint, trigger)
+    return start_query(events.writeStream.foreachBatch(count), checkpoint, trigger)
 
 
 def _summed_counts(rows: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def start_session_partials(events: DataFrame, table: str, checkpoint: str, trigg
     def partial(batch: DataFrame, batch_id: int) -> None:
         write_batch(per_session(batch, ["device"], session_step_flags()), table, batch_id)
 
-    return _start(events.writeStream.foreachBatch(partial), checkpoint, trigger)
+    return start_query(events.writeStream.foreachBatch(partial), checkpoint, trigger)
 
 
 def _whole_sessions(rows: DataFrame) -> DataFrame:
@@ -205,7 +206,7 @@ def start_daily_revenue(
             .parquet(totals_table)
         )
 
-    return _start(orders.writeStream.foreachBatch(update), checkpoint, trigger)
+    return start_query(orders.writeStream.foreachBatch(update), checkpoint, trigger)
 
 
 def daily_revenue_result(spark: SparkSession, totals_table: str) -> DataFrame:
@@ -244,8 +245,8 @@ def start_kpi_ids(
         )
         write_batch(ids, od_table, batch_id)
 
-    q1 = _start(events.writeStream.foreachBatch(from_events), checkpoints[0], trigger)
-    q2 = _start(orders.writeStream.foreachBatch(from_orders), checkpoints[1], trigger)
+    q1 = start_query(events.writeStream.foreachBatch(from_events), checkpoints[0], trigger)
+    q2 = start_query(orders.writeStream.foreachBatch(from_orders), checkpoints[1], trigger)
     return q1, q2
 
 

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.operators import arrivals, curate, joins, kpis, quality, reports, retention, sales, sessions
+from shoplens.operators import arrivals, curate, joins, journeys, kpis, products, quality, reports, retention, sales, sessions
 from shoplens.plans import jobs
 from tests.conftest import duck, sample, same_rows
 
-MODULES = (arrivals, kpis, reports, retention, sessions, sales, curate, joins, quality)
+MODULES = (arrivals, kpis, reports, retention, sessions, sales, curate, joins, quality, products, journeys)
 
 # Reports whose rows come in a defined order.
 ORDERED = {
@@ -22,7 +22,7 @@ ORDERED = {
     "weekly_revenue", "average_order_value_daily", "session_depth_profile", "cart_abandonment_daily",
     "daily_session_funnel", "purchase_frequency", "hourly_event_profile", "funnel_by_entry_source",
     "late_event_profile", "daily_revenue_restatements", "rolling_kpi_cards",
-    "session_duration_profile", "days_between_orders", "checkout_abandonment_by_device",
+    "session_duration_profile", "days_between_orders", "checkout_abandonment_by_device", "time_to_next_order",
 }
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import kpis, reports
 from shoplens.plans import streaming_jobs
+from shoplens.streaming import carts
 from shoplens.streaming import jobs as stream
 from shoplens.streaming.common import event_stream, order_stream, run_available, write_batch
-from tests.conftest import sample, same_rows
+from tests.conftest import duck, sample, same_rows
 from shoplens.sources import tables
 
 
@@ -181,3 +182,33 @@ def test_compacted_orders_equal_the_merged_log(spark, scratch):
     with_snapshot = stream.curated_orders(spark, f"{scratch}/t", f"{scratch}/snap1").collect()
     assert same_rows(with_snapshot, stream.curated_orders(spark, f"{scratch}/t").collect())
     assert same_rows(with_snapshot, od.dropDuplicates(["order_id"]).collect())
+
+
+def test_cart_alerts_equal_reference_sql_in_any_order_of_arrival(spark, scratch):
+    folder = sample("odd")
+    want = duck(folder).execute(carts.STREAM_CART_ALERTS_SQL).fetchall()
+    assert want and same_rows(streaming_jobs.stream_cart_alerts(spark, folder).collect(), want)
+    os.makedirs(f"{scratch}/in")
+    split_into_files(tables.events(spark, folder), scratch, 3)
+    arriving = event_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    run_available(carts.start_cart_alerts(arriving, f"{scratch}/carts", f"{scratch}/cp"))
+    assert same_rows(carts.cart_alerts_result(spark, f"{scratch}/carts").collect(), want)
+
+
+def test_an_alert_comes_when_due_moves_and_is_withdrawn(spark, scratch):
+    schema = tables.SCHEMAS[tables.EVENTS]
+
+    def arrive(*rows):  # made-up events: (session, type, minute)
+        full = [(f"e{s}{m}", dt.datetime(2026, 3, 2, 9 + m // 60, m % 60), None, "u", s, kind, f"p{m}", None, None, None, None) for s, kind, m in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        run_available(carts.start_cart_alerts(event_stream(spark, f"{scratch}/in"), f"{scratch}/t", f"{scratch}/cp"))
+        found = carts.cart_alerts_result(spark, f"{scratch}/t").collect()
+        return sorted((r.session_id, r.product_id, r.alert_ts.hour * 60 + r.alert_ts.minute - 540) for r in found)
+
+    assert arrive(("a", "add_to_cart", 0), ("b", "add_to_cart", 10)) == []
+    assert arrive((None, "page_view", 35)) == [("a", "p0", 30)]
+    assert arrive(("a", "add_to_cart", 20)) == []
+    assert arrive(("c", "page_view", 50)) == [("a", "p20", 50), ("b", "p10", 40)]
+    carts.compact_carts(spark, f"{scratch}/t", f"{scratch}/snapshot")
+    assert arrive(("b", "purchase", 5)) == [("a", "p20", 50)]
+    assert [r.session_id for r in carts.cart_alerts_result(spark, f"{scratch}/t", f"{scratch}/snapshot").collect()] == ["a"]
