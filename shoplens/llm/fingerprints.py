@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 KEPT_SHARE = 1 / 8
 BLOCK_ROWS = 1_024
-MAX_BLOCKS = 100_000
+CELLS = 128  # ranges of keys with about as many rows each, cut into blocks one by one
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,15 +68,19 @@ def in_blocks(docs: DataFrame, key_col: str = "doc_id") -> DataFrame:
     Adds ``block`` and ``borrowed``. Every block ends with a borrowed copy of the
     first row of the next one, and the last block with that of the first; leave
     those copies out after use. ``key_col`` is an integer; rows with a NULL key
-    come last. Blocks cover equal ranges of keys, about ``BLOCK_ROWS`` rows where
-    keys are dense, and there are no more than ``MAX_BLOCKS``.
+    come last. Keys are first cut at their quantiles and then into blocks of equal
+    ranges, about ``BLOCK_ROWS`` rows where keys are dense. Keys far from all others
+    so widen the blocks of one cell only.
     """
     key = F.col(key_col)
-    low, high, rows = docs.agg(F.min(key), F.max(key), F.count(key)).first()
-    low, high = low or 0, high or 0
-    blocks = max(1, min(MAX_BLOCKS, rows // BLOCK_ROWS))
-    width = -(-(high - low + 1) // blocks)
-    block = F.coalesce(F.floor((key - low) / width), F.lit((high - low) // width))
+    cuts = [F.lit(i / CELLS) for i in range(CELLS + 1)]
+    edges, least, rows = docs.agg(F.percentile_approx(key, F.array(*cuts), 100 * CELLS), F.min(key), F.count(key)).first()
+    edges = sorted({least or 0, *(edges or [])})
+    in_cell = -(-rows // (CELLS * BLOCK_ROWS)) or 1
+    widths = [max(1, -(-(high - low) // in_cell)) for low, high in zip(edges, [*edges[1:], edges[-1] + 1])]
+    cell = F.when(key.isNull(), len(edges)).otherwise(F.size(F.filter(F.lit(edges), lambda edge: edge <= key)))
+    inside = F.floor((key - F.element_at(F.lit(edges), cell)) / F.element_at(F.lit(widths), cell))
+    block = cell.cast("long") * in_cell + F.coalesce(F.least(inside, F.lit(in_cell - 1)), F.lit(in_cell - 1))
 
     order = Window.orderBy("block")  # over one row per block
     first = docs.where(key.isNotNull()).groupBy(block.alias("block")).agg(F.min(key).alias("first"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.components import saved
 from shoplens.llm.samples import bounded_sample
 from shoplens.llm.words import Texts, byte_ngrams, text_of, text_slices
 
@@ -47,9 +48,12 @@ def presence(texts: Texts) -> np.ndarray:
 
 
 def _prepared(docs: DataFrame, text_col: str, *keep: Column) -> DataFrame:
-    """Lower-case letters and marks with one blank between words: digits and signs tell nothing of the language."""
-    letters = F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{M}]+", " ")
-    return docs.select(*keep, letters.alias("text"))
+    """Lower-case letters and marks with one blank between words: digits and signs tell nothing of the language.
+
+    A text without a letter becomes ''; marks alone, as emoji carry them, are none.
+    """
+    letters = F.when(F.col(text_col).rlike(r"\p{L}"), F.regexp_replace(F.lower(text_col), r"[^\p{L}\p{M}]+", " "))
+    return docs.select(*keep, F.coalesce(letters, F.lit("")).alias("text"))
 
 
 def fit(
@@ -65,16 +69,24 @@ def fit(
     The sample's similarities to the landmarks are computed in tasks and summed
     up to the normal equations there, so the driver solves a system as large as
     the number of landmarks. Texts without a letter teach nothing and are left
-    out; no text at all is an error.
+    out. Without any text to learn from, the model knows no language.
     """
     sample = bounded_sample(docs, key_col, lang_col, rows).select(F.col(key_col).alias("_key"), F.col(lang_col).alias("_lang"))
     chosen = docs.select(F.col(key_col).alias("_key"), F.col(text_col).alias("_text")).join(F.broadcast(sample), "_key")
-    labelled = _prepared(chosen, "_text", F.col("_key"), F.col("_lang").alias("lang")).where(F.col("text") != " ").where("text <> ''")
+    # The sample is read several times, so its texts are picked and cleaned once.
+    labelled = saved(_prepared(chosen, "_text", F.col("_key"), F.col("_lang").alias("lang")).where("text <> ''"), "languages-sample")
     languages = tuple(sorted(r.lang for r in labelled.select("lang").distinct().collect()))
-    marks = labelled.orderBy(F.xxhash64("_key"), "_key").limit(landmarks).select("text").collect()
-    if not marks:
-        raise ValueError("no text with a known language to learn from")
-    marks = np.concatenate([presence(t) for t in text_slices(pa.array([m.text for m in marks]))])
+    if not languages:
+        return Model((), np.zeros((0, BUCKETS), np.float32), np.zeros((0, 0), np.float32))
+
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, vectors in _vectors(batch["text"]):
+                yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in vectors])], ["vector"])
+
+    # Vectors of one size leave the tasks, not texts of any length.
+    chosen_marks = labelled.orderBy(F.xxhash64("_key"), "_key").limit(landmarks).select("text").mapInArrow(present, "vector binary")
+    marks = np.stack([np.frombuffer(row.vector, np.float32) for row in chosen_marks.collect()])
 
     def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = np.zeros((len(marks), len(marks))), np.zeros((len(marks), len(languages)))
@@ -101,7 +113,8 @@ def _vectors(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 def predict(docs: DataFrame, model: Model, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``key_col``, ``lang_pred`` and ``score`` (0 to 1) of every row of ``docs``.
 
-    A text that is NULL or has no letter is ``und`` with score 0. Repeated rows
+    A text that is NULL or has no letter is ``und`` with score 0, as is every text
+    where the model knows no language. Repeated rows
     get the same answer; other columns are left out. Equal scores give the
     language that comes first in the alphabet.
     """
@@ -112,10 +125,10 @@ def predict(docs: DataFrame, model: Model, key_col: str = "doc_id", text_col: st
         languages, marks, weights = shared.value
         for batch in batches:
             for at, vectors in _vectors(batch["text"]):
-                told = vectors @ marks.T @ weights
+                told = vectors @ marks.T @ weights if languages else np.full((len(vectors), 1), -1.0)
                 best = told.argmax(axis=1)
                 sure = np.clip((told[np.arange(len(told)), best] + 1) / 2, 0, 1).astype(np.float64)
-                empty = np.array([t in ("", " ") for t in batch["text"].slice(at, len(told)).to_pylist()])
+                empty = np.array([not languages or text == "" for text in batch["text"].slice(at, len(told)).to_pylist()])
                 names = [UNKNOWN if e else languages[b] for e, b in zip(empty, best, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["key"].slice(at, len(told)), pa.array(names), pa.array(np.where(empty, 0.0, sure))], ["key", "lang_pred", "score"]

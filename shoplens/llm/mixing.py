@@ -27,9 +27,8 @@ from shoplens.llm.words import sums_by_text, text_of, text_slices
 BUCKETS = 1 << 16
 TRAIN_ROWS = 8_000
 PASSAGE_WORDS = 50  # passages of a text are classified one by one, as a text can change its domain
-LEAST_RATE = 1.0
-STEPS = 50
-TOLERANCE = 1e-3
+TOLERANCE = 1e-3  # of all wanted tokens, by which a domain may miss its target
+LEAST_GAIN = 1e-3  # share of the miss that a step must take away
 
 _log = logging.getLogger(__name__)
 
@@ -46,12 +45,16 @@ class Plan(NamedTuple):
     """Gradient steps (rows) from rate 1 for every document, and the tokens by domain that they lead to."""
 
     steps: np.ndarray
+    least_rate: float
     expected: np.ndarray
     targets: np.ndarray
 
 
 def fit_domains(docs: DataFrame, domain_col: str, key_col: str = "doc_id", text_col: str = "text", rows: int = TRAIN_ROWS) -> Domains:
-    """Word counts by domain from about ``rows`` of the documents with a known domain (all, where there are fewer)."""
+    """Word counts by domain from about ``rows`` of the documents with a known domain (all, where there are fewer).
+
+    Without any such text there are no domains.
+    """
     sample = bounded_sample(docs, key_col, domain_col, rows).select(F.col(key_col).alias("_key"), F.col(domain_col).alias("domain"))
     texts = docs.select(F.col(key_col).alias("_key"), F.col(text_col).alias("text")).join(F.broadcast(sample), "_key")
 
@@ -68,8 +71,6 @@ def fit_domains(docs: DataFrame, domain_col: str, key_col: str = "doc_id", text_
 
     counted = texts.select("domain", "text").mapInArrow(count, "domain string, bucket int, n long")
     found = counted.groupBy("domain", "bucket").agg(F.sum("n").alias("n")).toPandas()  # at most BUCKETS rows a domain
-    if found.empty:
-        raise ValueError("no text with a known domain to learn from")
     names = tuple(sorted(found["domain"].unique()))
     counts = np.full((BUCKETS, len(names)), 0.1)
     counts[found["bucket"], found["domain"].map(names.index)] += found["n"]
@@ -108,63 +109,68 @@ def memberships(docs: DataFrame, domains: Domains, text_col: str = "text") -> Co
     return describe(F.coalesce(F.col(text_col), F.lit("")))
 
 
-def follow(shares: np.ndarray, steps: np.ndarray) -> np.ndarray:
+def follow(shares: np.ndarray, steps: np.ndarray, least: float) -> np.ndarray:
     """The rates after some steps, each projected back onto the allowed range."""
     rates = np.ones(len(shares))
     for step in steps:
-        rates = np.maximum(rates - shares @ step, LEAST_RATE)
+        rates = np.maximum(rates - shares @ step, least)
     return rates
 
 
-def plan_rates(members: DataFrame, weights: np.ndarray) -> Plan:
+def plan_rates(members: DataFrame, weights: np.ndarray, least_rate: float = 0.0) -> Plan:
     """Find rates for documents with ``tokens`` and ``shares`` so that domains get tokens in proportion to ``weights``.
 
-    No document is dropped: rates start at ``LEAST_RATE`` and the total is the
-    least at which no domain has to shrink. They may grow as far as a small domain
-    needs. Where the targets can't be met without dropping documents, the result is
-    as close as least squares comes.
+    Rates start at 1 and the wanted total is the least at which no domain with a weight
+    has to shrink. Each step goes down the gradient of the squared misses, scaled by how
+    the domains overlap in documents whose rate can still fall, and is halved where it
+    brings nothing. It ends when all targets are met. Where they can't be, as when every document
+    belongs to two domains of which one is unwanted, it ends as close as steps come.
     """
     size = len(weights)
 
-    def totals(steps: np.ndarray) -> np.ndarray:
-        """Expected tokens by domain, then the sums of tokens x share x share."""
+    def totals(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens by domain, and the sums of tokens x share x share over all documents and those above the least rate."""
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(size + size**2)
             for batch in batches:
                 shares = batch["shares"].flatten().to_numpy().reshape(-1, size)
+                rates = follow(shares, steps, least_rate)
                 tokens = batch["tokens"].to_numpy()[:, None] * shares
-                total += np.concatenate([follow(shares, steps) @ tokens, (tokens.T @ shares).ravel()])
+                free = np.where(rates > least_rate, 1.0, 0.01)[:, None]  # those at the limit may rise again
+                total += np.concatenate([rates @ tokens, ((free * tokens).T @ shares).ravel()])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["at", "n"])
 
         summed = members.select("tokens", "shares").mapInArrow(add, "at int, n double").groupBy("at").agg(F.sum("n").alias("n"))
-        return summed.toPandas().sort_values("at")["n"].to_numpy()
+        sums = summed.toPandas().sort_values("at")["n"].to_numpy()
+        return (sums[:size], sums[size:].reshape(size, size)) if len(sums) else (np.zeros(size), np.zeros((size, size)))
 
     steps = np.zeros((0, size))
-    sums = totals(steps)
-    if not len(sums) or not sums[:size].sum():
-        return Plan(steps, np.zeros(size), np.zeros(size))
-    expected, overlap = sums[:size], sums[size:].reshape(size, size)
+    expected, overlap = totals(steps)
+    if not expected[weights > 0].sum():
+        return Plan(steps, least_rate, expected, expected)
     targets = weights * (expected[weights > 0] / weights[weights > 0]).max()
-    scale = np.maximum(np.diag(overlap), 1e-9)
-    length = 1 / np.linalg.eigvalsh(overlap / np.sqrt(np.outer(scale, scale))).max()
-    moved = np.inf
-    # Rates at their lower limit can leave a gap to the targets; then the totals stop moving.
-    while len(steps) < STEPS and min(moved, np.abs(expected - targets).max()) > TOLERANCE * targets.sum():
-        steps = np.vstack([steps, length * (expected - targets) / scale])
-        before, expected = expected, totals(steps)[:size]
-        moved = 10 * np.abs(expected - before).max()
-    return Plan(steps, expected, targets)
+    length = 1.0
+    while length > 0.01 and np.abs(expected - targets).max() > TOLERANCE * targets.sum():
+        ridge = 1e-9 * np.trace(overlap) * np.eye(size)
+        step = np.linalg.solve(overlap + ridge, expected - targets)
+        reached, next_overlap = totals(np.vstack([steps, length * step]))
+        if np.linalg.norm(reached - targets) > (1 - LEAST_GAIN) * np.linalg.norm(expected - targets):
+            length /= 2
+            continue
+        steps, expected, overlap, length = np.vstack([steps, length * step]), reached, next_overlap, min(1.0, 2 * length)
+    return Plan(steps, least_rate, expected, targets)
 
 
 def rate(docs: DataFrame, plan: Plan, shares_col: str = "shares") -> Column:
     """A document's rate from its shares."""
     steps = docs.sparkSession.sparkContext.broadcast(plan.steps)
+    least = plan.least_rate
 
     @F.arrow_udf("double")
     def of(column: pa.Array) -> pa.Array:
         flat = column.flatten().to_numpy()
-        return pa.array(follow(flat.reshape(len(column), -1), steps.value) if len(column) else flat)
+        return pa.array(follow(flat.reshape(len(column), -1), steps.value, least) if len(column) else flat)
 
     return of(shares_col)
 
@@ -182,25 +188,27 @@ def mix(
     power: float = 0.5,
     key_col: str = "doc_id",
     text_col: str = "text",
+    least_rate: float = 0.0,
 ) -> DataFrame:
     """Add ``tokens``, ``shares`` (by domain name), ``rate`` and ``copies`` to every row of ``docs``.
 
     ``weights`` give the wanted share of tokens by domain; without them, the
-    present shares are tempered by ``power``. Domains that ``weights`` leave out
-    get nothing added. ``copies`` is the rate rounded up or down by a hash of the
+    present shares are tempered by ``power``. Domains that ``weights`` leave out are
+    unwanted. With ``least_rate=1`` no document is dropped, at the price of targets that
+    need fewer tokens of a domain. ``copies`` is the rate rounded up or down by a hash of the
     key, in such proportion that the totals hold. Rows with a NULL domain take
-    part by their text. Columns of the four names are replaced. The expected and
+    part by their text; where no domain is known at all, every document is used once. Columns of the four names are replaced. The expected and
     the wanted tokens of every domain are logged, as a warning where they differ.
     """
-    if not docs.take(1):
-        empty = "0L tokens, cast(map() as map<string,double>) shares, 1D rate, 1 copies"
-        return docs.drop("tokens", "shares", "rate", "copies").selectExpr("*", *empty.split(", "))
     domains = fit_domains(docs, domain_col, key_col, text_col)
+    if not domains.names:
+        words = F.size(F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), r"[ \t-\r]+"), lambda word: word != "")).cast("long")
+        return docs.withColumns({"tokens": words, "shares": F.expr("cast(map() as map<string,double>)"), "rate": F.lit(1.0), "copies": F.lit(1)})
     members = saved(docs.select(memberships(docs, domains, text_col).alias("m")).select("m.*"), "memberships")
     if weights is None:
         sums = members.select(*[F.sum(F.col("tokens") * F.col("shares")[i]) for i in range(len(domains.names))]).first()
         weights = tempered(dict(zip(domains.names, sums, strict=True)), power)
-    plan = plan_rates(members, np.array([weights.get(name, 0.0) for name in domains.names]))
+    plan = plan_rates(members, np.array([weights.get(name, 0.0) for name in domains.names]), least_rate)
     for name, expected, target in zip(domains.names, plan.expected, plan.targets, strict=True):
         missed = abs(expected - target) > 0.01 * target
         _log.log(logging.WARNING if missed else logging.INFO, "%s: %.0f tokens expected, %.0f wanted", name, expected, target)

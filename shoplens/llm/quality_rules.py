@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.samples import listed
 from shoplens.llm.words import SEPARATOR, Texts, byte_ngrams, mix, ngrams, span_hashes, sums_by_text, text_of, text_slices
 
 NGRAM_BYTES = 3
@@ -139,7 +140,7 @@ def judge(docs: DataFrame, rules: Rules, text_col: str = "text", min_words: int
 
 def trusted_texts(docs: DataFrame, trusted: DataFrame, key_col: str = "doc_id") -> DataFrame:
     """All documents whose key is in ``trusted``."""
-    return docs.join(trusted.select(key_col), key_col, "left_semi")
+    return listed(docs, trusted, key_col)
 
 
 def fit(docs: DataFrame, trusted: DataFrame, text_col: str = "text") -> Rules:

@@ -105,3 +105,8 @@ def test_every_row_finds_its_follower(spark, no_docs):
     order = sorted(keys, key=lambda k: (k is None, k or 0))
     assert sorted(got, key=str) == sorted([(k, f"t{n}") for k, n in zip(order, order[1:] + order[:1], strict=True)], key=str)
     assert fingerprints.in_blocks(no_docs).collect() == []
+
+
+def test_one_far_off_key_leaves_blocks_small(spark):
+    docs = spark.range(20_000).union(spark.range(10**15, 10**15 + 1)).selectExpr("id doc_id", "'' text")
+    assert fingerprints.in_blocks(docs).groupBy("block").count().agg(F.max("count")).first()[0] < 2 * fingerprints.BLOCK_ROWS
