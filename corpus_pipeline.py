@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import bpe, mixing, near_dedup, quality_classifier, quality_rules
 from shoplens.llm.components import saved
 from shoplens.llm.jobs import default_tokens
+from shoplens.llm.samples import listed
 from shoplens.session import table_path
 
 
@@ -28,21 +29,27 @@ def keep_good_scores(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return docs.where(score >= quality_classifier.THRESHOLD)
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """Whole rows in one column beside the few that operators read, so that new columns can't replace any."""
+    return docs.select(F.struct("*").alias("document"), "doc_id", "text", "lang")
+
+
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that are too repetitive or read unlike those labelled good; short ones may stay."""
     trusted = quality_rules.trusted_texts(docs, _labels(spark, folder).where("quality = 1"))
-    return quality_rules.judge(docs, quality_rules.fit(docs, trusted), min_words=1).where("kept").select(docs.columns)
+    judged = quality_rules.judge(_apart(docs), quality_rules.fit(docs, trusted), min_words=1)
+    return judged.where("kept").select("document.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return docs.join(near_dedup.find_groups(docs).where("not kept"), "doc_id", "left_anti")
+    return listed(docs, near_dedup.find_groups(docs).where("not kept"), how="left_anti").select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small languages so that the tokens meet the target weights; none is dropped."""
-    mixed = mixing.mix(docs)
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    mixed = mixing.mix(_apart(docs), least_rate=1.0)
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
