@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components, saved
+from shoplens.llm.samples import listed
 from shoplens.llm.words import Texts, mix, ngrams, text_of, text_slices
 
 SHINGLE_WORDS = 5
@@ -140,7 +141,7 @@ def full_sets(docs: DataFrame, some: DataFrame, key_col: str, text_col: str, siz
                 yield pa.RecordBatch.from_arrays([batch["doc"].slice(texts.first, len(texts)), lists], ["doc", "shingles"])
 
     rows = docs.select(F.col(key_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    return rows.join(some, "doc", "left_semi").mapInArrow(read, "doc long, shingles array<long>").dropDuplicates(["doc"])
+    return listed(rows, some, "doc").mapInArrow(read, "doc long, shingles array<long>").dropDuplicates(["doc"])
 
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
