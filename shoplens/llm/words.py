@@ -1,7 +1,7 @@
 """Vectorised words and hashes of Arrow text columns.
 
 A word is a maximal run of characters other than blank and the ASCII controls
-TAB to CR. The functions work on UTF-8 bytes with numpy, two megabytes at a
+TAB to CR. The functions work on UTF-8 bytes with numpy, a megabyte at a
 time, so a batch of long texts needs no more memory than a batch of short ones
 (one text always stays whole).
 """
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20  # text bytes worked on at once
+SLICE_BYTES = 1 << 20  # text bytes worked on at once
 SEGMENT_BYTES = 1 << 17  # bytes per prefix-sum; small enough to stay in the CPU cache
 
 SEPARATOR = np.zeros(256, bool)
@@ -113,6 +113,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
         yield Texts(data[offsets[row] : offsets[to]], offsets[row : to + 1] - offsets[row], row)
         row = to
+    pa.default_memory_pool().release_unused()  # a worker that waits for its next task keeps what it doesn't give back
 
 
 def text_of(bounds: np.ndarray) -> np.ndarray:
