@@ -55,7 +55,7 @@ def session_carts(events: DataFrame) -> DataFrame:
 
 
 def _due(clock: Column, wait_minutes: int) -> Column:
-    return F.col("cart_ts") <= clock - F.make_dt_interval(mins=F.lit(wait_minutes))
+    return F.col("cart_ts") <= clock.cast("timestamp") - F.make_dt_interval(mins=F.lit(wait_minutes))
 
 
 def start_cart_alerts(
