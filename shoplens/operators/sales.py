@@ -86,8 +86,10 @@ def buyer_segments(orders: DataFrame, scores: int = 5) -> DataFrame:
     for measure, name in measures.items():
         numbered = number_within(buyers.select(measure), [], [F.asc_nulls_first(measure)], "n", start=1)
         found = dict(numbered.where(F.col("n").isin(edges)).select("n", measure).collect())
-        above = [(F.col(measure) > F.lit(found[edge])).cast("int") for edge in edges if found.get(edge) is not None]
-        scored[name] = sum(above, F.lit(1))
+        # NULL, as for a buyer without any order time, counts as the lowest value.
+        value = F.col(measure)
+        above = [value.isNotNull() if found[edge] is None else F.coalesce(value > F.lit(found[edge]), F.lit(False)) for edge in edges if edge in found]
+        scored[name] = sum((higher.cast("int") for higher in above), F.lit(1))
     return buyers.withColumns(scored)
 
 

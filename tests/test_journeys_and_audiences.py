@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shoplens.operators import audience, curate, journeys, kpis, products
 from shoplens.plans import lake_jobs
 from shoplens.schemas import EVENT_COLUMNS, EVENTS_SCHEMA, ORDERS_SCHEMA
-from shoplens.sources import tables
 from tests.conftest import duck, same_rows, sample
 from tests.fixtures import hand_orders, hand_products
 
@@ -154,4 +153,3 @@ def test_orders_can_have_a_price_factor_each(spark):
     priced = {r.order_id: r.new_revenue for r in curate.reprice_orders(orders, hand_products(spark), "discount").collect()}
     assert priced == {"o1": 50.0, "o2": 50.0, "o3": 50.0, "o4": None}
     assert np.isclose(curate.reprice_orders(orders, hand_products(spark), 0.5).where("order_id = 'o2'").first().new_revenue, 25.0)
-    assert tables.EVENTS

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplens.operators import kpis, quality, sales, sessions
@@ -56,6 +57,8 @@ def test_weekly_revenue_and_segments(orders):
     assert [tuple(r) for r in sales.weekly_revenue(orders).collect()] == [(D1, 4, 2, 280.72)]
     got = {r.user_id: tuple(r)[2:] for r in sales.buyer_segments(orders).collect()}
     assert got == {"a": (2, 100.05, 3, 1, 1), "b": (2, 180.67, 1, 1, 3)}
+    untimed = orders.withColumn("order_ts", F.when(F.col("user_id") == "a", F.col("order_ts")))
+    assert {r.user_id: r.recency_score for r in sales.buyer_segments(untimed).collect()} == {"a": 3, "b": 1}
 
 
 def test_positions_cross_the_hours_of_a_session(events):
