@@ -7,12 +7,14 @@ sub-folder of the session's shared folder (``spark.checkpoint.dir``) per run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import audience, curate, kpis, reports, retention
 from shoplens.session import table_path, work_path
-from shoplens.sources import files, landing, lake, session_table, tables
+from shoplens.sources import erasure, files, landing, lake, session_table, tables
 
 
 def load_events_parquet(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,6 +147,21 @@ def update_session_table(spark: SparkSession, folder: str, root: str | None = No
     return session_table.read_sessions(spark, root)
 
 
+def erase_users(spark: SparkSession, folder: str, users: DataFrame | None = None, database: str | None = None, root: str | None = None) -> DataFrame:
+    """Whole job: erase users from the lake's events and orders; rows erased and left per table and day.
+
+    ``database`` holds the two tables by day; without one, the folder's rows are first written and
+    declared as a new one. Without ``users``, those whose id ends in 00 stand in for a list of requests.
+    """
+    root = root or work_path(spark, "erasure")
+    events = tables.events(spark, folder)
+    if database is None:
+        database = "lake_" + uuid.uuid4().hex
+        erasure.declare_by_day({"events": events, "orders": tables.orders(spark, folder)}, database, f"{root}/lake")
+    users = events.where(F.col("user_id").endswith("00")) if users is None else users
+    return erasure.erase_users(database, users, f"{root}/erased")
+
+
 def audience_reach(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Save a small summary of each day's users to ``root`` and answer all ranges of days from those."""
     root = root or work_path(spark, "audience")
@@ -199,3 +216,15 @@ WITH r AS (SELECT event_id, event_ts, coalesce((event_ts AT TIME ZONE 'UTC')::DA
                        THEN lower(trim(traffic_source, ' ')) ELSE traffic_source END AS traffic_source FROM shop_events)
 SELECT DISTINCT * FROM r WHERE event_type IN ('page_view', 'product_view', 'add_to_cart', 'checkout', 'purchase')
 """
+
+ERASE_USERS_SQL = """
+WITH u AS (SELECT DISTINCT user_id AS id FROM shop_events WHERE user_id LIKE '%00'),
+     r AS (SELECT 'events' AS table_name, event_date AS day, user_id, session_id, event_id FROM shop_events
+           UNION ALL SELECT 'orders', order_date, user_id, session_id, NULL FROM shop_orders),
+     named AS (SELECT DISTINCT user_id, session_id, event_id FROM r, u
+               WHERE user_id = id OR starts_with(session_id, 's_' || id || '_') OR starts_with(event_id, 'e_' || id || '_'))
+SELECT table_name, day, count(*) FILTER (n.found) AS rows_erased, count(*) FILTER (n.found IS NULL) AS rows_left
+FROM r LEFT JOIN (SELECT *, true AS found FROM named) n
+  ON r.user_id IS NOT DISTINCT FROM n.user_id AND r.session_id IS NOT DISTINCT FROM n.session_id AND r.event_id IS NOT DISTINCT FROM n.event_id
+GROUP BY table_name, day
+"""

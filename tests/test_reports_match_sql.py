@@ -59,7 +59,7 @@ def test_column_names_follow_reference(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["load_events_parquet", "load_orders_parquet", "export_result_csv", "curate_event_log"])
+@pytest.mark.parametrize("name", ["load_events_parquet", "load_orders_parquet", "export_result_csv", "curate_event_log", "erase_users"])
 def test_loaders_and_export_match_reference_sql(spark, name, folder):
     from shoplens.plans import lake_jobs
 
