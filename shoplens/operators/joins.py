@@ -42,13 +42,15 @@ def user_order_join(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Every event row paired with every order of the same user (left join by user).
 
     The output grows as events x orders per user; adaptive execution splits a
-    skewed user's partition across tasks.
+    skewed user's partition across tasks. Each task keeps only its orders in memory
+    and streams the events past them, however many one account has: sorting
+    both sides would hold all events of such an account at once.
     """
     left = events.select("event_id", "event_ts", "user_id", "session_id", "event_type")
     right = orders.select(
         "user_id", "order_id", "order_ts", F.col("session_id").alias("order_session_id"), "revenue"
     )
-    joined = left_join_non_null(left, right, ["user_id"])
+    joined = left_join_non_null(left, right.hint("shuffle_hash"), ["user_id"])
     return joined.select(
         "event_id", "event_ts", "user_id", "session_id", "event_type",
         "order_id", "order_ts", "order_session_id", "revenue",

@@ -61,3 +61,9 @@ def test_null_keys_are_salted_into_the_join_key(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin [session_id" in text and "_join_salt" in text.split("SortMergeJoin")[1].split("\n")[0]
     assert text.count("shop_events.parquet") == 1
+
+
+def test_user_order_join_sorts_no_events(spark):
+    # Sorting would hold all events of the busiest account in one task.
+    text = plan(jobs.user_order_join(spark, sample("sf0.001")))
+    assert "ShuffledHashJoin" in text and "Sort" not in text
