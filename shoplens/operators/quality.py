@@ -69,7 +69,8 @@ def event_quality_report(events: DataFrame, exact: bool = True, rsd: float = 0.0
 def duplicate_event_rows(events: DataFrame) -> DataFrame:
     """Event rows that occur more than once (all columns equal), with their copy count."""
     return (
-        events.groupBy(*EVENT_COLUMNS)
+        events.repartition(*EVENT_COLUMNS)
+        .groupBy(*EVENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

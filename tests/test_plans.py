@@ -6,6 +6,8 @@ import contextlib
 import datetime as dt
 import io
 
+import pytest
+
 from shoplens.plans import jobs
 from shoplens.operators import kpis
 from shoplens.sources import tables
@@ -67,3 +69,10 @@ def test_user_order_join_sorts_no_events(spark):
     # Sorting would hold all events of the busiest account in one task.
     text = plan(jobs.user_order_join(spark, sample("sf0.001")))
     assert "ShuffledHashJoin" in text and "Sort" not in text
+
+
+@pytest.mark.parametrize("name", ["duplicate_event_rows"])
+def test_whole_rows_meet_before_they_are_compared(spark, name):
+    # A plan is printed from its last step to the scan: nothing may gather rows between the scan and the first exchange.
+    text = plan(getattr(jobs, name)(spark, sample("sf0.001")))
+    assert "HashAggregate" not in text[text.rindex("Exchange hashpartitioning") :]
