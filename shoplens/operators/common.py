@@ -14,6 +14,15 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"])
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Drop exact repeats of rows (all columns equal, NULLs equal).
+
+    Equal rows are brought together before any are compared. As few are repeats, comparing within
+    each part of the input first would drop hardly any, yet hold the whole part in memory.
+    """
+    return rows.repartition(*rows.columns).distinct()
+
+
 def step_flags() -> list[Column]:
     """Per-group 0/1 flags: did some row reach each of the four funnel steps."""
     return [F.max(step_flag(step)).alias(flag) for step, flag in zip(FUNNEL_STEPS, STEP_FLAGS)]

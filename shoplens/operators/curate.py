@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import epoch_seconds, utc_date
-from shoplens.operators.common import distinct_orders
+from shoplens.operators.common import distinct_orders, distinct_rows
 from shoplens.operators.numbering import number_within
 from shoplens.schemas import EVENT_COLUMNS, EVENT_TYPES, FUNNEL_STEPS, ORDER_COLUMNS, TRAFFIC_SOURCES
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
     """Drop exact repeats of event rows (all columns equal, NULLs equal)."""
-    return events.select(*EVENT_COLUMNS).distinct()
+    return distinct_rows(events.select(*EVENT_COLUMNS))
 
 
 def dedupe_orders(orders: DataFrame) -> DataFrame:
