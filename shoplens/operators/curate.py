@@ -71,7 +71,7 @@ def clean_events(events: DataFrame) -> DataFrame:
         "traffic_source": repaired_source(),
         "event_date": F.coalesce(utc_date("event_ts"), "event_date"),
     })
-    return repaired.where(F.col("event_type").isNotNull()).select(*EVENT_COLUMNS).distinct()
+    return distinct_rows(repaired.where(F.col("event_type").isNotNull()).select(*EVENT_COLUMNS))
 
 
 def unknown_events(events: DataFrame) -> DataFrame:

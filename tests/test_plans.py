@@ -9,7 +9,7 @@ import io
 import pytest
 
 from shoplens.plans import jobs
-from shoplens.operators import kpis
+from shoplens.operators import curate, kpis
 from shoplens.sources import tables
 from tests.conftest import sample
 
@@ -76,3 +76,8 @@ def test_whole_rows_meet_before_they_are_compared(spark, name):
     # A plan is printed from its last step to the scan: nothing may gather rows between the scan and the first exchange.
     text = plan(getattr(jobs, name)(spark, sample("sf0.001")))
     assert "HashAggregate" not in text[text.rindex("Exchange hashpartitioning") :]
+
+
+def test_clean_events_meet_before_they_are_compared(spark):
+    text = plan(curate.clean_events(tables.events(spark, sample("sf0.001"))))
+    assert "HashAggregate" not in text[text.rindex("Exchange hashpartitioning") :]
