@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import step_flag, utc_date
-from shoplens.operators.common import distinct_orders
+from shoplens.operators.common import distinct_orders, distinct_rows
 from shoplens.operators.curate import round_money
 from shoplens.schemas import EVENT_COLUMNS, EVENT_TYPES
 
@@ -79,8 +79,7 @@ def duplicate_event_rows(events: DataFrame) -> DataFrame:
 def event_id_collisions(events: DataFrame) -> DataFrame:
     """Event ids carried by two or more distinct rows, with their number of event types."""
     return (
-        events.select(*EVENT_COLUMNS)
-        .distinct()
+        distinct_rows(events.select(*EVENT_COLUMNS))
         .groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("distinct_rows"),
