@@ -68,6 +68,7 @@ def event_quality_report(events: DataFrame, exact: bool = True, rsd: float = 0.0
 
 def duplicate_event_rows(events: DataFrame) -> DataFrame:
     """Event rows that occur more than once (all columns equal), with their copy count."""
+    # Few rows are copies: counting them within each part of the input first would hold nearly all of it in memory.
     return (
         events.repartition(*EVENT_COLUMNS)
         .groupBy(*EVENT_COLUMNS)
@@ -155,9 +156,7 @@ def session_invariant_violations(events: DataFrame) -> DataFrame:
         )
     )
     sessions = (
-        events.where(F.col("session_id").isNotNull())
-        .select(*EVENT_COLUMNS)
-        .distinct()
+        distinct_rows(events.where(F.col("session_id").isNotNull()).select(*EVENT_COLUMNS))
         .groupBy("session_id")
         .agg(
             (F.count(F.lit(1)) < 3).alias("short"),

@@ -71,7 +71,7 @@ def test_user_order_join_sorts_no_events(spark):
     assert "ShuffledHashJoin" in text and "Sort" not in text
 
 
-@pytest.mark.parametrize("name", ["duplicate_event_rows", "dedupe_events", "event_id_collisions"])
+@pytest.mark.parametrize("name", ["duplicate_event_rows", "dedupe_events", "event_id_collisions", "session_invariant_violations"])
 def test_whole_rows_meet_before_they_are_compared(spark, name):
     # A plan is printed from its last step to the scan: nothing may gather rows between the scan and the first exchange.
     text = plan(getattr(jobs, name)(spark, sample("sf0.001")))
