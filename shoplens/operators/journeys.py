@@ -141,15 +141,18 @@ def session_paths(events: DataFrame, min_share: float) -> DataFrame:
     A pattern longer than all but ``min_share`` of the paths can't be frequent, so
     steps that only longer ones need are left out. That is done hour by hour, then for
     the whole session: a session that never ends comes down to a short path.
+    Whole rows move once, to the task of their session and hour, which also drops the repeated ones.
     """
     letter = F.translate(F.array_position(F.array(*map(F.lit, EVENT_TYPES)), F.col("event_type")).cast("string"), "12345", LETTERS)
+    rows = events.where(F.col("session_id").isNotNull() & F.col("event_ts").isNotNull() & F.col("event_type").isin(*EVENT_TYPES))
     steps = (
-        events.where(F.col("session_id").isNotNull() & F.col("event_ts").isNotNull() & F.col("event_type").isin(*EVENT_TYPES))
+        rows.withColumn("hour", F.date_trunc("hour", "event_ts"))
+        .repartition("session_id", "hour")
         .distinct()
-        .select("session_id", F.date_trunc("hour", "event_ts").alias("hour"), F.struct("event_ts", letter.alias("steps")).alias("part"))
+        .select("session_id", "hour", F.struct("event_ts", letter.alias("steps")).alias("part"))
     )
-    # The length that so many of the sessions reach.
-    lengths = steps.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
+    # The length that so many of the sessions reach. Repeated rows can only make it longer, which leaves out fewer steps.
+    lengths = rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
     longest = lengths.agg(F.expr(f"percentile_disc({min_share}) WITHIN GROUP (ORDER BY n DESC)")).first()[0] or 0
 
     @F.arrow_udf("string")

@@ -9,7 +9,7 @@ import io
 import pytest
 
 from shoplens.plans import jobs
-from shoplens.operators import curate, kpis
+from shoplens.operators import curate, journeys, kpis, propensity
 from shoplens.sources import tables
 from tests.conftest import sample
 
@@ -81,3 +81,14 @@ def test_whole_rows_meet_before_they_are_compared(spark, name):
 def test_clean_events_meet_before_they_are_compared(spark):
     text = plan(curate.clean_events(tables.events(spark, sample("sf0.001"))))
     assert "HashAggregate" not in text[text.rindex("Exchange hashpartitioning") :]
+
+
+def test_session_paths_move_whole_rows_once(spark):
+    # One exchange by session and hour, one by session and one by path.
+    assert plan(journeys.session_paths(tables.events(spark, sample("sf0.001")), 0.05)).count("Exchange ") == 3
+
+
+def test_early_events_move_by_session_and_hour_before_they_are_sorted(spark):
+    text = plan(propensity.session_features(tables.events(spark, sample("sf0.001"))))
+    scans = [part for part in text.split("FileScan")[:-1] if "WindowGroupLimit" in part]
+    assert scans and all("Sort" not in part[part.rindex("Exchange hashpartitioning") :] for part in scans)
