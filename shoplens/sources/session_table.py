@@ -3,10 +3,11 @@
 A run writes what its batch adds to the sessions that it touches, and nothing else: all
 columns are sums, minima or maxima, so the parts merge into the whole. Rows sent
 again must not count twice. Each run therefore also saves a short key of every row that
-it counted, by day, and leaves out rows whose key an earlier run saved for that day.
+it counted, by day, and leaves out rows whose key an earlier run saved for that day. What
+the sessions need of the row stands beside its key, so the run reads it from there.
 
 Under ``root`` there are the folders ``changes`` (parts of sessions), ``events`` and
-``orders`` (keys of counted rows), all by run, and ``runs``. A run counts from the moment
+``orders`` (counted rows and their keys), all by run, and ``runs``. A run counts from the moment
 that its line stands in ``runs``, which is written last. One that failed before leaves
 files that nobody reads, and can be repeated. Only one run may write at a time.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import money
-from shoplens.operators.common import distinct_orders
+from shoplens.operators.common import distinct_orders, distinct_rows
 from shoplens.schemas import EVENT_COLUMNS, FUNNEL_STEPS
 from shoplens.sources.tables import read_if_there
 
@@ -48,18 +49,19 @@ def _row_key(columns: tuple[str, ...]) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *told).alias("a"), F.xxhash64(F.lit(2), *told).alias("b"))
 
 
-def _new_rows(rows: DataFrame, key: Column, day: str, path: str, run: str, runs: list[str]) -> DataFrame:
-    """The distinct ``rows`` that no earlier run counted; their keys are saved for ``run``."""
+def _new_rows(rows: DataFrame, key: Column, columns: list[str], day: str, path: str, run: str, runs: list[str]) -> DataFrame:
+    """``columns`` of the distinct ``rows`` that no earlier run counted, as saved with their keys for ``run``."""
     spark = rows.sparkSession
-    keyed = rows.withColumn("row_key", key).dropDuplicates(["row_key"])
+    # Rows with equal keys are equal, so it does no harm to compare these columns too.
+    keyed = distinct_rows(rows.select(key.alias("row_key"), *columns, day))
     schema = _keys_schema(day, keyed.schema["row_key"].dataType)
     # As literals, the batch's first and last day let Spark skip the folders of all others.
     low, high = rows.agg(F.min(day), F.max(day)).first()
     near = F.col(day).isNull() if low is None else F.col(day).isNull() | F.col(day).between(low, high)
     known = read_if_there(spark, path, schema).where(F.col("run").isin(runs) & near)
-    keyed.join(known, "row_key", "left_anti").select("row_key", F.lit(run).alias("run"), day).write.mode("append").partitionBy("run", day).parquet(path)
-    saved = read_if_there(spark, path, schema).where((F.col("run") == run) & near)
-    return keyed.join(saved.select("row_key"), "row_key", "left_semi")
+    new = keyed.join(known, "row_key", "left_anti").withColumn("run", F.lit(run))
+    new.write.mode("append").partitionBy("run", day).parquet(path)
+    return read_if_there(spark, path, new.schema).where((F.col("run") == run) & near).select(*columns)
 
 
 def _merged(changes: DataFrame) -> DataFrame:
@@ -96,8 +98,8 @@ def update_sessions(root: str, events: DataFrame, orders: DataFrame) -> None:
     runs, _ = _runs(spark, root)
     run = uuid.uuid4().hex
     with_session = F.col("session_id").isNotNull()
-    new_events = _new_rows(events.where(with_session), _row_key(EVENT_COLUMNS), "event_date", f"{root}/events", run, runs)
-    new_orders = _new_rows(distinct_orders(orders.where(with_session)), F.col("order_id"), "order_date", f"{root}/orders", run, runs)
+    new_events = _new_rows(events.where(with_session), _row_key(EVENT_COLUMNS), ["session_id", "user_id", "event_ts", "event_type"], "event_date", f"{root}/events", run, runs)
+    new_orders = _new_rows(distinct_orders(orders.where(with_session)), F.col("order_id"), ["session_id", "revenue"], "order_date", f"{root}/orders", run, runs)
     step = F.array_position(F.array(*map(F.lit, FUNNEL_STEPS)), F.col("event_type")).cast("int")
     parts = new_events.select(
         "session_id", "user_id", F.col("event_ts").alias("session_start"), F.col("event_ts").alias("session_end"), F.lit(1).cast("long").alias("events"), step.alias("step_no")

@@ -36,3 +36,10 @@ def test_batches_may_be_split_repeated_fail_and_be_merged(spark, scratch, monkey
     session_table.update_sessions(root, *batch(2))
     session_table.update_sessions(root, *batch(1))
     assert same_rows(session_table.read_sessions(spark, root).collect(), want)
+
+
+def test_counted_rows_are_saved_with_what_their_sessions_need(spark, scratch):
+    # So a run reads them from there instead of working out twice which rows are new.
+    lake_jobs.update_session_table(spark, sample("sf0.001"), f"{scratch}/sessions")
+    assert {"row_key", "session_id", "user_id", "event_ts", "event_type"} <= set(spark.read.parquet(f"{scratch}/sessions/events").columns)
+    assert {"row_key", "session_id", "revenue"} <= set(spark.read.parquet(f"{scratch}/sessions/orders").columns)
