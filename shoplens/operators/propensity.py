@@ -36,6 +36,8 @@ def session_features(events: DataFrame, k: int = 3, holdout_share: float = 0.2)
     # Purchases go first: how many early rows are left must not tell that there was one.
     is_purchase = F.coalesce(F.col("event_type") == F.lit("purchase"), F.lit(False))
     rows = with_ids.where(~is_purchase).select("session_id", "event_id", "event_ts", "event_type", "product_id", *CATEGORIES)
+    # By hour first, so that no task sorts a large part of the input or all events of a very long session.
+    rows = rows.repartition("session_id", F.date_trunc("hour", "event_ts"))
     order = [F.asc_nulls_last("event_ts"), funnel_rank("event_type").asc(), F.asc_nulls_last("event_id")]
     # Spark applies such a limit before the shuffle too, so few rows of a session move.
     first_rows = rows.withColumn("seq_no", F.row_number().over(Window.partitionBy("session_id").orderBy(*order))).where(F.col("seq_no") <= k)
