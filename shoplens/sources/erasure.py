@@ -23,6 +23,7 @@ from shoplens.sources.tables import read_if_there
 
 ID_STARTS = {"session_id": "s_", "event_id": "e_"}  # followed by the user's id and another _
 REPORT_SCHEMA = "table_name string, day date, rows_erased bigint, rows_left bigint, folders array<string>"
+FEW_USERS = 200_000  # so many ids take a few MB, which every executor can hold
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -45,8 +46,7 @@ def _named_in(column: str, parts: int) -> Column:
 def _marked(rows: DataFrame, users: DataFrame, parts: list[int]) -> DataFrame:
     """Add ``erase``: whether the row belongs to one of the users.
 
-    The users are joined once for each place that can name them. Spark broadcasts
-    them if they are few.
+    The users are joined once for each place that can name them.
     """
     named = [F.col("user_id"), *(_named_in(column, n) for column in ID_STARTS if column in rows.columns for n in parts)]
     kept = rows.columns
@@ -70,7 +70,10 @@ def erase_users(database: str, users: DataFrame, root: str) -> DataFrame:
     """
     spark, run = users.sparkSession, f"{root}/{uuid.uuid4().hex}"
     users = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    parts = [row.n for row in users.select(F.size(F.split("user_id", "_")).alias("n")).distinct().collect()]
+    sizes = users.groupBy(F.size(F.split("user_id", "_")).alias("n")).agg(F.count(F.lit(1)).alias("users")).collect()
+    parts = [row.n for row in sizes]
+    if sum(row.users for row in sizes) <= FEW_USERS:
+        users = F.broadcast(users)  # the tables' rows then stay where they are
     for table in TABLE_SCHEMAS:
         _erase_from(spark, database, table, users, parts, run)
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{run}/report").drop("folders")

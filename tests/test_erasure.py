@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import uuid
 
 import pytest
@@ -89,3 +91,24 @@ def test_nobody_to_erase(spark, scratch, lake):
     report = erasure.erase_users(lake, spark.createDataFrame([], "user_id string"), f"{scratch}/new").agg(F.sum("rows_erased"), F.sum("rows_left"))
     assert tuple(report.first()) == (0, len(EVENTS))
     assert _files(spark, lake) == before
+
+
+@pytest.mark.parametrize("few", [0, 3])
+def test_a_short_list_of_users_leaves_the_rows_in_place(spark, scratch, lake, monkeypatch, few):
+    seen, erase_from = [], erasure._erase_from
+
+    def watched(spark, database, table, users, parts, run):
+        with contextlib.redirect_stdout(io.StringIO()) as text:
+            erasure._marked(spark.table(f"{database}.{table}"), users, parts).explain()
+        seen.append("SortMergeJoin" in text.getvalue())
+        erase_from(spark, database, table, users, parts, run)
+
+    monkeypatch.setattr(erasure, "FEW_USERS", few, raising=False)
+    monkeypatch.setattr(erasure, "_erase_from", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        erasure.erase_users(lake, spark.createDataFrame([("a",), ("b_1",), ("",)], "user_id string"), f"{scratch}/new")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert seen == [few == 0] * 2
+    assert _left(spark, lake) == WANT
