@@ -19,8 +19,11 @@ A file is Parquet with one row per block:
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +38,22 @@ from tokenizers.pre_tokenizers import ByteLevel
 from shoplens.llm.words import text_slices
 
 BLOCK_IDS = 1 << 20
-SLICE_BYTES = 1 << 20  # text tokenised at once
+SLICE_BYTES = 1 << 22  # text tokenised at once
 KNOWN_WORDS = 1_000_000  # kept by a worker, so that the tokenizer sees each only once
 LEAST_REPEATS = 8  # a rarer pair gets no symbol
 STEP = 4  # how much rarer the pairs may be that are replaced next
 HASH_BITS = 17
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 _BORDER = re.compile(r"(?<=\S) (?=\S)")
+_BYTES = np.arange(256)
+_BLANK = np.isin(_BYTES, [*b" \n"])
+_NO_BLANK = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])  # these four may begin white space
+_LETTER = np.isin(_BYTES, [*(ascii_letters + digits).encode()])
+_MARK = np.isin(_BYTES, [*punctuation.encode()])
+_PLAIN = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481]+")  # Latin, Greek and Cyrillic letters
+# Byte-level vocabularies show visible Latin-1 characters as themselves and other bytes as characters from 256 upwards.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_SHOWN = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> str:
@@ -49,53 +61,75 @@ def load_tokenizer(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
+def _cuts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Where pieces of the texts between ``edges`` begin, and the end of the last one.
+
+    A blank or line end begins a piece if no other white space follows it, and so does a
+    punctuation mark after an ASCII letter or digit.
+    """
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-2] = _BLANK[data[:-1]] & _NO_BLANK[data[1:]]
+    cut[edges[1:] - 1] = False  # what follows there is another text
+    cut[1:-1] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+    cut[edges] = True
+    return np.flatnonzero(cut)
+
+
 class WordIds:
     """Token ids of texts, with the ids of their words remembered.
 
-    A byte-level tokenizer never joins what a single blank between two other characters
-    separates, so a text's ids are those of its words, each with the blank before it.
-    Texts with other white space at such a border are tokenised in one go, as are all texts
-    by tokenizers of another kind.
+    A byte-level tokenizer splits a text by a pattern before it joins any bytes. Some of
+    these splits are plain from two neighbouring bytes. There the text is cut into pieces, and
+    its ids are those of its pieces. Tokenizers of another kind get whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.by_word = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
-        self.known: dict[str, bytes | None] = {}
-
-    def _tokenise(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(found.ids, np.int32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words as bytes, or None where white space at an end forbids it."""
-        plain = [word for word in words if word and not word[0].isspace() and not word[-1].isspace()]
-        self.known.update(dict.fromkeys(words))
-        found = self.tokenizer.encode([" " + word for word in plain], is_pretokenized=True, add_special_tokens=False)
-        ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(plain))) * 4
+        splits = self.tokenizer.pre_tokenizer
+        self.by_word = (
+            isinstance(splits, ByteLevel)
+            and splits.use_regex
+            and not splits.add_prefix_space
+            and self.tokenizer.normalizer is None
+            and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
+        )
+        self.known: dict[bytes, bytes] = {}
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Remember the ids of new pieces, as bytes."""
+        plain, others = [], []
+        for piece in pieces:
+            (plain if _PLAIN.fullmatch(piece.decode()) else others).append(piece)
+        # No pattern splits a plain word, so the tokenizer's model takes it as it is, each byte shown as a character.
+        tokenise = self.tokenizer.model.tokenize
+        for piece, word in zip(plain, b"\xff".join(plain).decode("latin-1").translate(_SHOWN).split("\xff")):
+            self.known[piece] = array("i", [token.id for token in tokenise(word)]).tobytes()
+        found = self.tokenizer.encode([piece.decode() for piece in others], is_pretokenized=True, add_special_tokens=False)
+        ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(others))) * 4
         ids, edges = np.array(found.ids, np.int32).tobytes(), [0, *ends.tolist()]
-        self.known.update((word, ids[low:high]) for word, low, high in zip(plain, edges, edges[1:]))
+        self.known.update((piece, ids[low:high]) for piece, low, high in zip(others, edges, edges[1:]))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if not self.by_word:
-            return self._tokenise(texts)
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        starts, words = [], []
-        for text in texts:
-            start, *rest = text.split(" ")
-            starts.append(start)
-            words.append(rest)
-        self._learn(list(set().union(*words) - self.known.keys()))
-        result = []
-        for text, start, ids, rest in zip(texts, starts, self._tokenise(starts), words, strict=True):
-            found = [*map(self.known.__getitem__, rest)]
-            if None in found or (found and start[-1:].isspace()):
-                result += self._tokenise([text])
-            else:
-                result.append(np.concatenate([ids, np.frombuffer(b"".join(found), np.int32)]))
-        return result
+            return [np.array(found.ids, np.int32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if len(self.known) > KNOWN_WORDS:  # frequent words were met early, so the first half stays
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
+        encoded = [text.encode() for text in texts]
+        edges = np.cumsum([0, *map(len, encoded)])
+        data = b"".join(encoded)
+        cuts = _cuts(np.frombuffer(data, np.uint8), edges)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([piece for piece in different if piece not in self.known])
+        found = [self.known[piece] for piece in different]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        at = pieces.indices.to_numpy()
+        ids = gather(np.frombuffer(b"".join(found), np.int32), ends[at], ends[at + 1])
+        places = np.concatenate([[0], np.cumsum(ends[at + 1] - ends[at])])[np.searchsorted(cuts, edges)].tolist()
+        return [ids[low:high] for low, high in zip(places, places[1:])]
 
     def encode_long(self, text: str) -> np.ndarray:
         """The same for one text of any length, a slice at a time where it has single blanks."""

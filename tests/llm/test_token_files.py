@@ -36,6 +36,20 @@ def test_words_give_the_ids_of_whole_texts(definition, expected, monkeypatch):
     assert [words.encode_long(t or "").tolist() for t in TEXTS] == [ids[:-1] for ids in expected]
 
 
+def test_a_word_is_tokenised_once_whatever_follows_it(definition):
+    words = token_files.WordIds(definition)
+    texts = ["one two, two. two\nthree two! two", "two \n", "", "two\n\nthree"]  # a text's last white space is not the next one's
+    found = [ids.tolist() for ids in words.encode(texts)]
+    assert found == [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len([piece for piece in words.known if piece.startswith(b" two")]) == 1
+
+
+def test_words_with_any_letter_get_the_ids_of_the_whole_tokenizer(definition):
+    words = token_files.WordIds(definition)
+    texts = [f"{start}a{chr(code)}b" for code in range(0x500) for start in ("", "x ")]
+    assert [ids.tolist() for ids in words.encode(texts)] == [found.ids for found in words.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_files_give_back_every_document_in_order(spark, scratch, definition, expected, monkeypatch):
     docs = spark.createDataFrame([(3 * n, text) for n, text in enumerate(TEXTS)], "doc_id long, text string").repartition(7)
     token_files.write(docs, f"{scratch}/ids", definition, 2)
