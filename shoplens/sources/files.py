@@ -19,6 +19,9 @@ from shoplens.session import use_utc
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 CSV_DATE_FORMAT = "yyyy-MM-dd"
 
+# CSV files of a folder, plain or compressed with gzip.
+CSV_FILES = "*.{csv,csv.gz}"
+
 # The lake's CSV dialect: comma, double quotes, backslash escapes, one header line.
 CSV_OPTIONS = {
     "header": "true",
@@ -78,7 +81,7 @@ def read_orders_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType, escape: str = "\\") -> DataFrame:
-    """All-text scan of the CSV files of a folder, in the lake's dialect.
+    """All-text scan of the CSV files of a folder, plain or gzipped, in the lake's dialect.
 
     ``escape`` is the character that escapes a quote inside a quoted field; use
     ``'"'`` for files that double their quotes instead.
@@ -86,7 +89,7 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType, escape:
     options = dict(CSV_OPTIONS, escape=escape)
     return (
         spark.read.options(**options)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", CSV_FILES)
         .schema(as_text_schema(schema))
         .csv(path)
     )

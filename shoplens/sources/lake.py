@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from shoplens.schemas import EVENTS_SCHEMA, ORDERS_SCHEMA
 from shoplens.sources.files import (
     CSV_DATE_FORMAT,
+    CSV_FILES,
     CSV_OPTIONS,
     CSV_TIMESTAMP_FORMAT,
     read_csv_table,
@@ -27,12 +28,15 @@ TABLE_SCHEMAS = {"events": EVENTS_SCHEMA, "orders": ORDERS_SCHEMA}
 PARTITION_COLUMNS = {"events": "event_date", "orders": "order_date"}
 ID_COLUMNS = {"events": "event_id", "orders": "order_id"}
 
+# A gzipped file is read by one task, so longer tables go to several files.
+ROWS_PER_GZIP_FILE = 2_000_000
+
 
 def _join(*parts: str) -> str:
     return "/".join(p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts))
 
 
-def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: str | None = None, gzip: bool = False) -> None:
     """Replace ``path`` with CSV files in the lake's dialect, one header per file."""
     writer = (
         df.write.mode("overwrite")
@@ -40,6 +44,8 @@ def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("dateFormat", CSV_DATE_FORMAT)
     )
+    if gzip:
+        writer = writer.option("compression", "gzip").option("maxRecordsPerFile", ROWS_PER_GZIP_FILE)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
@@ -72,9 +78,12 @@ def publish_lake(
     prefix: str = DEFAULT_PREFIX,
     parquet: bool = True,
     partition_by_date: bool = False,
+    gzip_csv: bool = True,
 ) -> DataFrame:
     """Write events and orders to the lake: CSV always, Parquet for both or neither.
 
+    The CSV files are gzipped, as plain text takes several times the room;
+    ``gzip_csv=False`` leaves them plain for tools that can't read ``.csv.gz``.
     Fails before writing anything if either table is missing. Returns one row
     per table and format written, with the number of rows found when the
     written folder is read back with its schema.
@@ -94,7 +103,10 @@ def publish_lake(
             df = df.repartitionByRange(F.col(part).asc_nulls_first(), F.col(ID_COLUMNS[table]).asc_nulls_first())
         for fmt in formats:
             path = table_folder(root, fmt, table, prefix)
-            (write_csv if fmt == "csv" else write_parquet)(df, path, part)
+            if fmt == "csv":
+                write_csv(df, path, part, gzip_csv)
+            else:
+                write_parquet(df, path, part)
             written = _read_back(spark, path, fmt, table).agg(
                 F.lit(table).alias("table_name"),
                 F.lit(fmt).alias("format"),
@@ -150,13 +162,15 @@ def register_tables(
         else:
             columns, using = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]), "csv"
             options = (
-                "header 'true', sep ',', quote '\"', escape '\\\\', pathGlobFilter '*.csv', "
+                f"header 'true', sep ',', quote '\"', escape '\\\\', pathGlobFilter '{CSV_FILES}', "
                 "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false'"
             )
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns(columns)}) "
             f"USING {using} OPTIONS ({options}) LOCATION '{location}'"
         )
+        if fmt == "csv":  # a table declared when only plain files were published would miss gzipped ones
+            spark.sql(f"ALTER TABLE {qualified} SET SERDEPROPERTIES ('pathGlobFilter' = '{CSV_FILES}')")
         current = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where(F.col("col_name") == "Location")
         found = [r.data_type for r in current.collect()]
         if found and found[0].rstrip("/").removeprefix("file:") != location.rstrip("/").removeprefix("file:"):

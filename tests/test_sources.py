@@ -128,6 +128,36 @@ def test_publish_round_trip_and_rerun(spark, scratch):
             assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0, (table, fmt)
 
 
+def _bytes_in(folder: str) -> int:
+    return sum(os.path.getsize(path) for path in glob.glob(f"{folder}/part-*"))
+
+
+def test_published_csv_takes_little_room(spark, scratch, monkeypatch):
+    ev, od = (read(spark, sample("sf0.001")) for read in (tables.events, tables.orders))
+    lake.publish_lake(ev, od, f"{scratch}/plain", gzip_csv=False)
+    monkeypatch.setattr(lake, "ROWS_PER_GZIP_FILE", 1000)
+    lake.publish_lake(ev, od, f"{scratch}/small")
+    plain, small = (lake.table_folder(f"{scratch}/{name}", "csv", "events") for name in ("plain", "small"))
+    assert _bytes_in(small) * 3 < _bytes_in(plain)
+    assert len(glob.glob(f"{small}/part-*")) >= ev.count() / 1000
+    for folder in (plain, small):
+        back = files.read_events_csv(spark, folder)
+        assert back.exceptAll(ev).count() == 0 and ev.exceptAll(back).count() == 0
+
+
+def test_csv_table_declared_over_plain_files_finds_gzipped_ones(spark, scratch):
+    ev, od = (read(spark, sample("sf0.001")) for read in (tables.events, tables.orders))
+    lake.publish_lake(ev, od, scratch)
+    folder = f"{scratch}/{lake.DEFAULT_PREFIX}/csv"
+    lake.create_database(spark, "shop_plain")
+    spark.sql(
+        f"CREATE TABLE shop_plain.events_csv (event_id string) USING csv "
+        f"OPTIONS (header 'true', pathGlobFilter '*.csv') LOCATION '{folder}/events'"
+    )
+    counts = {r.table_name: r.row_count for r in lake.register_tables(spark, folder, "csv", "shop_plain").collect()}
+    assert counts == {"events_csv": ev.count(), "orders_csv": od.count()}
+
+
 def test_publish_needs_both_tables(spark, scratch):
     ev = tables.events(spark, sample("sf0.001"))
     try:
